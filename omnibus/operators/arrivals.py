@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from omnibus.functions.ids import blank_to_null, integer_text, stop_int, strip, truncated_int
 from omnibus.functions.time import envelope_time, key_time
 from omnibus.schemas import ARRIVAL_ENVELOPE
-from omnibus.session import bounded_broadcast
 
 OBSERVATION_COLUMNS = ["_rk", "stop_id", "line_id", "line_label", "bus_id", "destination", "eta_seconds",
                        "datetime_polling", "ingested_at"]
@@ -129,9 +128,9 @@ def resolve_items(items: DataFrame, stop_lines: DataFrame, lines_dim: DataFrame)
     """Items with ``line_id`` and ``level``: same payload first, then the catalogue by stop
     and label, then by label alone.  Labels compare exactly after stripping."""
     by_stop, by_label = line_lookups(stop_lines, lines_dim)
-    j = (items.join(bounded_broadcast(by_stop),
+    j = (items.join(by_stop,
                     (F.col("stop_int") == F.col("l2_stop")) & (F.col("line_label") == F.col("l2_label")), "left")
-              .join(bounded_broadcast(by_label), F.col("line_label") == F.col("l3_label"), "left"))
+              .join(by_label, F.col("line_label") == F.col("l3_label"), "left"))
     level = (F.when(F.col("level1_line_id").isNotNull(), F.lit(1))
               .when(F.col("level2_line_id").isNotNull(), F.lit(2))
               .when(F.col("level3_line_id").isNotNull(), F.lit(3)))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from omnibus.functions.time import envelope_time
 from omnibus.operators.gaps import exact_median, successive_gaps
-from omnibus.session import bounded_broadcast
 
 AS_OF = _dt.datetime(2026, 3, 30, 0, 0, 0, tzinfo=_dt.timezone.utc)
 STALE_S = 180
@@ -60,7 +59,7 @@ def merge_latest(state: DataFrame, batch: DataFrame) -> DataFrame:
 def best_arrival(observations: DataFrame, latest: DataFrame) -> DataFrame:
     """Soonest bus per (stop, line) in exactly the stop's latest poll: ETA ascending with
     NULL last, then bus id as text."""
-    lp = bounded_broadcast(latest.select(F.col("request_stop_id").alias("stop_id"), "poll_time"))
+    lp = latest.select(F.col("request_stop_id").alias("stop_id"), "poll_time")
     cand = observations.join(lp, (observations["stop_id"] == lp["stop_id"])
                              & (observations["datetime_polling"] == lp["poll_time"]), "left_semi")
     best = F.min(F.struct(F.col("eta_seconds").isNull().alias("no_eta"), "eta_seconds", "bus_id", "destination",
@@ -82,7 +81,7 @@ def eta_board(stop_lines: DataFrame, lines: DataFrame, latest: DataFrame, best:
     lp = latest.select(F.col("request_stop_id").alias("stop_id"), F.col("poll_time").alias("updated_at"))
     names = lines.select("line_id", F.col("line_label").alias("dim_label"), "name_a", "name_b")
     b = best.select("stop_id", "line_id", F.col("eta_seconds"), F.col("destination").alias("bus_destination"))
-    j = (per_line.join(lp, "stop_id").join(bounded_broadcast(names), "line_id", "left")
+    j = (per_line.join(lp, "stop_id").join(names, "line_id", "left")
                  .join(b, ["stop_id", "line_id"], "left"))
     eta = F.col("eta_seconds")
     return j.select(

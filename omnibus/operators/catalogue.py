@@ -12,7 +12,6 @@ from omnibus.functions.geo import CENTRE_LAT, CENTRE_LON, SCOPE_RADIUS_M, havers
 from omnibus.functions.ids import blank_to_null, decimal_text, stop_int, strip
 from omnibus.functions.time import local_date
 from omnibus.schemas import CALENDAR_ENVELOPE, LINE_STOPS_ENVELOPE
-from omnibus.session import bounded_broadcast
 
 LOAD_DATE = _dt.date(2026, 3, 30)
 UNKNOWN_COLOUR = "#808080"
@@ -104,9 +103,9 @@ def stop_lines(stop_times: DataFrame, trips: DataFrame, routes: DataFrame, stops
     served = (st.join(t, "trip_id")
                 .groupBy("stop_id", F.col("route_id").alias("line_id"), "direction_id")
                 .agg(F.coalesce(F.bool_or("first"), F.lit(False)).alias("is_terminus")))
-    known = bounded_broadcast(stops.select("stop_id"))
-    labels = bounded_broadcast(routes.select(F.col("route_id").alias("line_id"),
-                                             line_label(F.col("route_short_name"), F.col("route_id")).alias("line_label")))
+    known = stops.select("stop_id")
+    labels = routes.select(F.col("route_id").alias("line_id"),
+                           line_label(F.col("route_short_name"), F.col("route_id")).alias("line_label"))
     return (served.join(known, "stop_id", "left_semi").join(labels, "line_id")
                   .select("stop_id", "line_id", "line_label", "is_terminus", "direction_id",
                           F.lit(load_date).cast("date").alias("catalog_loaded_at")))
@@ -116,7 +115,7 @@ def lines_dim(routes: DataFrame, headsigns: DataFrame, stop_lines_df: DataFrame,
               load_date=LOAD_DATE) -> DataFrame:
     """v1 line dimension: one row per route; in scope when it serves an in-scope stop."""
     in_scope_stops = stops.filter("in_scope").select("stop_id")
-    scoped = (stop_lines_df.join(bounded_broadcast(in_scope_stops), "stop_id", "left_semi")
+    scoped = (stop_lines_df.join(in_scope_stops, "stop_id", "left_semi")
                            .select("line_id").distinct().withColumn("in_scope", F.lit(True)))
     return (routes.select(F.col("route_id").alias("line_id"),
                           line_label(F.col("route_short_name"), F.col("route_id")).alias("line_label"))
@@ -184,7 +183,7 @@ def seed_served_stops(responses: DataFrame, gtfs_stops: DataFrame, all_stops: bo
                       .groupBy("sid").agg(F.min("nm").alias("gtfs_name"))
                       .join(pts.groupBy(F.col("stop_id").alias("sid")).agg(F.bool_or("in_scope").alias("in_scope")),
                             "sid", "left"))
-    rows = lists.join(bounded_broadcast(gtfs), F.col("stop_id") == F.col("sid"), "left")
+    rows = lists.join(gtfs, F.col("stop_id") == F.col("sid"), "left")
     if not all_stops:
         rows = rows.filter(F.coalesce(F.col("in_scope"), F.lit(False)))
     best = F.min(F.struct("list_pos", "line_label", "name_a", "name_b", "gtfs_name", "list_name"))
@@ -241,7 +240,7 @@ def weekday_rule(d: Column) -> Column:
 def with_day_type(df: DataFrame, ts_col: str, calendar: DataFrame) -> DataFrame:
     """Adds ``madrid_date``, ``day_type`` and ``day_source`` (calendar first, rule second)."""
     j = (df.withColumn("madrid_date", local_date(F.col(ts_col)))
-           .join(bounded_broadcast(calendar), F.col("madrid_date") == F.col("cal_date"), "left"))
+           .join(calendar, F.col("madrid_date") == F.col("cal_date"), "left"))
     return (j.withColumn("day_type", F.coalesce(F.col("cal_day_type"), weekday_rule(F.col("madrid_date"))))
              .withColumn("day_source", F.when(F.col("cal_day_type").isNotNull(), "calendar").otherwise("fallback"))
              .drop("cal_date", "cal_day_type"))

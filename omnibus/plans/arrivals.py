@@ -8,6 +8,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from omnibus.operators import arrivals as arr
 from omnibus.operators import board as brd
@@ -126,7 +127,8 @@ class V1Store:
         self.gold = f"{self.root}/gold_stop_line_eta_latest"
 
     def read_silver(self, spark: SparkSession) -> DataFrame:
-        df = sinks.read_or_empty(spark, self.silver, SILVER_OBSERVATIONS.add("poll_date", "date"))
+        stored = T.StructType(SILVER_OBSERVATIONS.fields + [T.StructField("poll_date", T.DateType())])
+        df = sinks.read_or_empty(spark, self.silver, stored)
         return df.select(*SILVER_OBSERVATIONS.fieldNames(), "poll_date")
 
 
@@ -229,3 +231,12 @@ def layer_audit(spark: SparkSession, folder: str, as_of=brd.AS_OF, stale_s: int
     for reason in ("bad_json", "bad_datetime", "missing_keys", "unresolved_line"):
         rows.append(("quarantine", reason, a.get(("quarantine", reason), 0)))
     return spark.createDataFrame(rows, "layer string, metric string, value bigint")
+
+
+def v1_board(t: Tables, c: Catalogue | None = None, as_of=brd.AS_OF, stale_s: int = brd.STALE_S) -> DataFrame:
+    """The v1 board computed from the folder's responses without writing tables."""
+    c = c or build_catalogue(t)
+    bronze = landing.land_arrivals(t.api_responses)
+    obs = arr.dedupe_observations(arr.observation_candidates(_resolved(bronze, c)))
+    latest = brd.latest_polls(bronze)
+    return brd.eta_board(c.stop_lines, c.lines, latest, brd.best_arrival(obs, latest), as_of, stale_s)

@@ -86,8 +86,17 @@ def ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
+_SIMPLE = {"string": T.StringType(), "int": T.IntegerType(), "bigint": T.LongType(), "double": T.DoubleType(),
+           "boolean": T.BooleanType(), "date": T.DateType(), "timestamp": T.TimestampType()}
+
+
 def _t(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec)
+    """Struct type from ``name type, ...`` with simple types (no session needed)."""
+    fields = []
+    for part in spec.split(","):
+        name, typ = part.split()
+        fields.append(T.StructField(name, _SIMPLE[typ]))
+    return T.StructType(fields)
 
 
 # Stored tables of the v1 model.

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Stored times are UTC instants; formatting and date extraction follow the session zone.
 UTC = "UTC"
@@ -44,12 +44,21 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Broadcast hint for a dimension side, only after checking it holds at most ``max_rows``.
+_SHIPPED: set[str] = set()
 
-    The check reads at most ``max_rows + 1`` rows.  Beyond the bound the side is
-    returned unhinted and Spark plans a shuffle join (AQE may still switch strategy).
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (for the few Arrow UDFs).
+
+    A cluster normally installs the package on every executor; this also covers a
+    session whose workers do not share the driver's import path, by adding a zip of the
+    package once per application.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    here = os.path.dirname(os.path.abspath(__file__))
+    stage = tempfile.mkdtemp(prefix="omnibus-pkg-")
+    archive = shutil.make_archive(os.path.join(stage, "omnibus"), "zip", os.path.dirname(here), "omnibus")
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)

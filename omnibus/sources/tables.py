@@ -24,4 +24,6 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.folder, name)
+        df = read_table(self.spark, self.folder, name)
+        setattr(self, name, df)
+        return df
