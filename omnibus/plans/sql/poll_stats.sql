@@ -9,11 +9,13 @@ WITH r AS (
     SELECT *, (http_status <> 200 OR (ok_json AND code IS DISTINCT FROM '00')) AS failed,
            (NOT (http_status <> 200 OR (ok_json AND code IS DISTINCT FROM '00')) AND code = '00') AS good
     FROM c
+), g AS (
+    SELECT *, CASE WHEN good THEN body END AS good_body FROM f
 ), a AS (
-    SELECT *, CASE WHEN good THEN (
-        SELECT coalesce(sum(json_array_length(json_extract(d, '$.Arrive'))), 0)
-        FROM (SELECT unnest(from_json(json_extract(body, '$.data'), '["json"]')) AS d)) END AS n_arr
-    FROM f
+    SELECT *, CASE WHEN good THEN coalesce((
+        SELECT sum(coalesce(json_array_length(json_extract(d, '$.Arrive')), 0))
+        FROM (SELECT unnest(from_json(json_extract(good_body, '$.data'), '["json"]')) AS d)), 0) END AS n_arr
+    FROM g
 )
 SELECT CAST(timezone('UTC', ingested_at) AS DATE) AS poll_date,
        count(*) AS n_calls,
