@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from omnibus.functions.ids import blank_to_null, integer_text, stop_int, strip, truncated_int
 from omnibus.functions.time import envelope_time, key_time
 from omnibus.schemas import ARRIVAL_ENVELOPE
+from omnibus.functions.json import parse_json_struct
 
 OBSERVATION_COLUMNS = ["_rk", "stop_id", "line_id", "line_label", "bus_id", "destination", "eta_seconds",
                        "datetime_polling", "ingested_at"]
@@ -50,14 +51,26 @@ def _all_lines(env: Column) -> Column:
 
 
 def parsed_polls(bronze: DataFrame) -> DataFrame:
-    """Successful polls (valid JSON, code ``'00'``) with the parsed envelope in ``env``."""
+    """Successful polls (valid JSON, code ``'00'``) with the parsed envelope in ``env``.
+
+    Nothing downstream filters on a column computed from ``env``: a filter would be
+    pushed below this projection with the parse copied into its condition.
+    """
     ok = bronze.filter(F.col("api_code") == "00")
-    env = F.from_json(F.col("payload_json"), ARRIVAL_ENVELOPE)
+    env = parse_json_struct(F.col("payload_json"), ARRIVAL_ENVELOPE)
     return (ok.withColumn("env", env)
               .withColumn("raw_datetime", F.col("env.datetime"))
               .withColumn("poll_time", envelope_time(F.col("raw_datetime"))))
 
 
+def poll_times(bronze: DataFrame) -> DataFrame:
+    """Successful polls with their envelope time only.  The time is read with a
+    streaming path lookup that stops at the field, without parsing the arrivals."""
+    ok = bronze.filter(F.col("api_code") == "00")
+    return ok.select("ingest_id", "request_key", "request_stop_id", "ingested_at",
+                     envelope_time(F.get_json_object("payload_json", "$.datetime")).alias("poll_time"))
+
+
 def parse_polls(bronze: DataFrame) -> DataFrame:
     """One row per successful poll: poll time in UTC cut to seconds, arrival and line counts."""
     p = parsed_polls(bronze)
@@ -75,8 +88,9 @@ def poll_items(bronze: DataFrame) -> DataFrame:
 
     Carries the cleaned fields, the item's integer stop, the poll's payload hash and the
     first lookup level: the last line entry of the same payload whose label matches.
+    Polls without a valid time explode to no items (they are quarantined whole).
     """
-    p = parsed_polls(bronze).filter(F.col("poll_time").isNotNull())
+    p = parsed_polls(bronze)
     lines = _all_lines(F.col("env"))
 
     def clean(item: Column) -> Column:
@@ -92,10 +106,13 @@ def poll_items(bronze: DataFrame) -> DataFrame:
             strip(hit["line"]).alias("level1_line_id"),
         )
 
+    # posexplode_outer, then a filter on its output: for a plain explode Spark infers a
+    # non-empty-array filter and pushes it below this projection, copying the parse into it.
+    items = F.when(F.col("poll_time").isNotNull(), F.transform(_all_items(F.col("env")), clean))
     exploded = (p.select("ingest_id", "request_key", "ingested_at", "poll_time",
-                         F.sha2(F.col("payload_json"), 256).alias("payload_sha"),
-                         F.transform(_all_items(F.col("env")), clean).alias("items"))
-                 .select("*", F.posexplode("items").alias("item_pos", "it")).drop("items"))
+                         F.sha2(F.col("payload_json"), 256).alias("payload_sha"), items.alias("items"))
+                 .select("*", F.posexplode_outer("items").alias("item_pos", "it")).drop("items")
+                 .filter(F.col("item_pos").isNotNull()))
     return exploded.select(
         "ingest_id", F.col("item_pos").cast("int").alias("item_pos"), "request_key",
         F.coalesce(F.col("it.item_stop"), F.col("request_key")).alias("stop_id"),
@@ -183,7 +200,7 @@ def quarantine_rejects(bronze: DataFrame, resolved: DataFrame) -> DataFrame:
     bad_json = (bronze.filter(F.col("api_code").isNull())
                       .select("ingest_id", F.lit(None).cast("int").alias("item_pos"), F.lit("bad_json").alias("reason"),
                               "request_key", "ingested_at", F.lit(None).cast("string").alias("line_label")))
-    bad_time = (parsed_polls(bronze).filter(F.col("poll_time").isNull())
+    bad_time = (poll_times(bronze).filter(F.col("poll_time").isNull())
                 .select("ingest_id", F.lit(None).cast("int").alias("item_pos"), F.lit("bad_datetime").alias("reason"),
                         "request_key", "ingested_at", F.lit(None).cast("string").alias("line_label")))
     reason = (F.when(~_has_keys() | F.col("stop_int").isNull(), F.lit("missing_keys"))

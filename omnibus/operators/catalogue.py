@@ -12,6 +12,7 @@ from omnibus.functions.geo import CENTRE_LAT, CENTRE_LON, SCOPE_RADIUS_M, havers
 from omnibus.functions.ids import blank_to_null, decimal_text, stop_int, strip
 from omnibus.functions.time import local_date
 from omnibus.schemas import CALENDAR_ENVELOPE, LINE_STOPS_ENVELOPE
+from omnibus.functions.json import parse_json_struct
 
 LOAD_DATE = _dt.date(2026, 3, 30)
 UNKNOWN_COLOUR = "#808080"
@@ -156,7 +157,7 @@ def _latest_per_key(responses: DataFrame, kind: str) -> DataFrame:
 def line_stop_lists(responses: DataFrame) -> DataFrame:
     """Stops of the newest successful line-stop list per line and path, with list position."""
     latest = _latest_per_key(responses, "line_stops")
-    env = F.from_json(F.col("body"), LINE_STOPS_ENVELOPE)
+    env = parse_json_struct(F.col("body"), LINE_STOPS_ENVELOPE)
     d = latest.select("resource_key", "ingested_at", F.explode(env["data"]).alias("d"))
     return d.select(
         "resource_key", "ingested_at",
@@ -221,7 +222,7 @@ def enrich_stops(stops: DataFrame, responses: DataFrame) -> DataFrame:
 def calendar_days(responses: DataFrame) -> DataFrame:
     """Operator calendar: per date, the day type of the newest successful response."""
     ok = responses.filter((F.col("resource_kind") == "calendar") & (F.col("http_status") == 200))
-    env = F.from_json(F.col("body"), CALENDAR_ENVELOPE)
+    env = parse_json_struct(F.col("body"), CALENDAR_ENVELOPE)
     days = (ok.select("ingested_at", "ingest_id", env.alias("e")).filter(F.col("e.code") == "00")
               .select("ingested_at", "ingest_id", F.explode("e.data").alias("d"))
               .select("ingested_at", "ingest_id", F.try_to_date(strip(F.col("d.date")), "dd/MM/yyyy").alias("cal_date"),

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from omnibus.functions.geo import CENTRE_LAT, CENTRE_LON, SCOPE_RADIUS_M
 from omnibus.operators import catalogue as cat
-from omnibus.operators.arrivals import parsed_polls, parse_polls
+from omnibus.operators.arrivals import parsed_polls, poll_times
 from omnibus.sources.landing import land_arrivals
 from omnibus.sources.sinks import overwrite_snapshot, write_text_lines
 from omnibus.sources.tables import Tables
-from omnibus.session import new_run_dir
+from omnibus.session import new_run_dir, stage
 
 log = logging.getLogger(__name__)
 
@@ -30,11 +30,18 @@ class Catalogue:
 
 
 def build_catalogue(t: Tables, load_date=cat.LOAD_DATE, centre=(CENTRE_LAT, CENTRE_LON),
-                    radius_m: float = SCOPE_RADIUS_M) -> Catalogue:
-    stops = cat.stops_dim(t.gtfs_stops, load_date, centre, radius_m)
-    heads = cat.line_headsigns(t.gtfs_trips)
-    sl = cat.stop_lines(t.gtfs_stop_times, t.gtfs_trips, t.gtfs_routes, stops, load_date)
-    lines = cat.lines_dim(t.gtfs_routes, heads, sl, stops, load_date)
+                    radius_m: float = SCOPE_RADIUS_M, stored: bool = True) -> Catalogue:
+    """Stops, headsigns, stop-lines and lines from the GTFS tables.
+
+    With ``stored`` each dimension is written once to the run's work folder: they are
+    small, and every later join then reads a few files instead of replaying the GTFS
+    joins (the catalogue feeds several joins of one job).
+    """
+    keep = stage if stored else (lambda df, name: df)
+    stops = keep(cat.stops_dim(t.gtfs_stops, load_date, centre, radius_m), "stops_dim")
+    heads = keep(cat.line_headsigns(t.gtfs_trips), "line_headsigns")
+    sl = keep(cat.stop_lines(t.gtfs_stop_times, t.gtfs_trips, t.gtfs_routes, stops, load_date), "stop_lines")
+    lines = keep(cat.lines_dim(t.gtfs_routes, heads, sl, stops, load_date), "lines_dim")
     return Catalogue(stops, heads, sl, lines)
 
 
@@ -91,7 +98,7 @@ def enrich_stops(spark: SparkSession, folder: str) -> DataFrame:
 
 def day_types(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return cat.day_types(parse_polls(land_arrivals(t.api_responses)), t.api_responses)
+    return cat.day_types(poll_times(land_arrivals(t.api_responses)), t.api_responses)
 
 
 def line_colors(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from omnibus.operators import catalogue as cat
 from omnibus.operators import facts as fct
 from omnibus.plans.catalogue import build_catalogue
 from omnibus.schemas import ALERT_COLUMNS, GOLD_V4, GOLD_V4_KEY
-from omnibus.session import materialize, new_run_dir
+from omnibus.session import materialize, new_run_dir, stage
 from omnibus.sources import landing, sinks
 from omnibus.sources.tables import Tables
 
@@ -38,7 +38,7 @@ def _items_with_direction(t: Tables, bronze: DataFrame):
     c = build_catalogue(t)
     resolved = arr.resolve_items(arr.poll_items(bronze), c.stop_lines, c.lines)
     items = resolved.filter(arr._has_keys())
-    return c, fct.resolve_direction(items, fct.line_names(t.api_responses))
+    return c, fct.resolve_direction(items, stage(fct.line_names(t.api_responses), "line_names"))
 
 
 def resolve_direction(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,14 +49,17 @@ def resolve_direction(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _seed(t: Tables, all_stops: bool = False) -> DataFrame:
-    return cat.seed_served_stops(t.api_responses, t.gtfs_stops, all_stops)
+    return stage(cat.seed_served_stops(t.api_responses, t.gtfs_stops, all_stops), "seed_served_stops")
 
 
 def poll_facts_of(t: Tables, load_date=cat.LOAD_DATE) -> DataFrame:
+    """v4 facts of the folder's responses, written once to the run's work folder (they
+    are the silver table every board column is computed from)."""
     bronze = landing.land_arrivals(t.api_responses)
     c, items = _items_with_direction(t, bronze)
-    polls = arr.parse_polls(bronze).filter(F.col("poll_time").isNotNull())
-    return fct.poll_facts(polls, items, _seed(t), c.stops, cat.calendar_days(t.api_responses), load_date)
+    polls = arr.poll_times(bronze).filter(F.col("poll_time").isNotNull())
+    calendar = stage(cat.calendar_days(t.api_responses), "calendar_days")
+    return stage(fct.poll_facts(polls, items, _seed(t), c.stops, calendar, load_date), "poll_facts")
 
 
 def silver_arrives_v4(spark: SparkSession, folder: str, silver_path: str | None = None) -> DataFrame:
@@ -116,7 +119,7 @@ def arrival_board(spark: SparkSession, t: Tables, facts: DataFrame, as_of=brd.AS
     seed = _seed(t)
     slots = brd.two_slot_eta(facts)
     freq = brd.observed_headway(facts, seed)
-    dt = as_of_day_type(spark, cat.calendar_days(t.api_responses), as_of)
+    dt = as_of_day_type(spark, stage(cat.calendar_days(t.api_responses), "calendar_days"), as_of)
     loaded = F.to_timestamp(F.lit(str(load_date)))
     j = (seed.join(slots, GOLD_V4_KEY, "left").join(freq, "line_id", "left").crossJoin(F.broadcast(dt)))
     updated = F.coalesce(F.col("last_poll"), loaded)
@@ -165,7 +168,7 @@ def merge_columns(spark: SparkSession, folder: str, target_as_of=MERGE_TARGET_AS
     written in place of the stored board."""
     t = Tables(spark, folder)
     path = gold_path or new_run_dir(spark, "gold_v4_merge")
-    facts = materialize(poll_facts_of(t), new_run_dir(spark, "facts"))
+    facts = poll_facts_of(t)
     target = arrival_board(spark, t, facts, target_as_of)
     active_then = alr.apply_alerts(alr.current_alerts(t.api_responses, t.gtfs_routes), target_as_of)
     sinks.overwrite_snapshot(alr.alert_columns(target, active_then), path)

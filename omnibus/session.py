@@ -44,6 +44,12 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate that several later steps read into this run's folder under the
+    shared work root, so its plan runs once and a lost executor never replays it."""
+    return materialize(df, new_run_dir(df.sparkSession, name))
+
+
 _SHIPPED: set[str] = set()
 
 

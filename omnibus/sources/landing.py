@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from omnibus.functions.ids import stop_int
+from omnibus.functions.json import envelope_head
 
 TIMEZONE_NOTE = "Europe/Madrid"
 
@@ -16,12 +17,13 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
 
 
 def _with_envelope_code(df: DataFrame, body: str) -> DataFrame:
-    v = F.try_parse_json(F.col(body))
-    return (df.withColumn("_v", v)
-              .withColumn("_valid", F.col("_v").isNotNull())
-              .withColumn("_code", F.try_variant_get("_v", "$.code", "string"))
-              .withColumn("_desc", F.try_variant_get("_v", "$.description", "string"))
-              .drop("_v"))
+    head = envelope_head(body)
+    return (df.withColumn("_h", head)
+              .withColumn("_valid", F.col("_h.valid"))
+              .withColumn("_code", F.col("_h.code"))
+              .withColumn("_desc", F.col("_h.description"))
+              .withColumn("_not_ok", F.col("_h.not_ok"))
+              .drop("_h"))
 
 
 def classify_arrival_calls(responses: DataFrame) -> DataFrame:
@@ -29,7 +31,7 @@ def classify_arrival_calls(responses: DataFrame) -> DataFrame:
     is valid JSON whose code is not ``'00'``.  Bodies that are not JSON are not failures."""
     arr = distinct_responses(responses.filter(F.col("resource_kind") == "arrives"))
     arr = _with_envelope_code(arr, "body")
-    failed = (F.col("http_status") != 200) | (F.col("_valid") & ~F.col("_code").eqNullSafe("00"))
+    failed = (F.col("http_status") != 200) | F.col("_not_ok")
     return arr.withColumn("failed", failed)
 
 
@@ -48,7 +50,7 @@ def _bronze_v1(classified: DataFrame) -> DataFrame:
 def land_arrivals(responses: DataFrame) -> DataFrame:
     """v1 bronze: every arrival call that did not fail, including empty arrival lists and
     bodies that are not JSON (those are left for quarantine)."""
-    return _bronze_v1(classify_arrival_calls(responses).filter(~F.col("failed")))
+    return _bronze_v1(classify_arrival_calls(responses).filter(~F.col("failed")).drop("_not_ok"))
 
 
 def failed_arrival_calls(responses: DataFrame) -> DataFrame:
