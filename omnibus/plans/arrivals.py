@@ -14,7 +14,7 @@ from omnibus.operators import arrivals as arr
 from omnibus.operators import board as brd
 from omnibus.plans.catalogue import Catalogue, build_catalogue
 from omnibus.schemas import BRONZE_V1, GOLD_V1, QUARANTINE, SILVER_OBSERVATIONS
-from omnibus.session import materialize, new_run_dir
+from omnibus.session import materialize, new_run_dir, stage
 from omnibus.sources import landing, sinks
 from omnibus.sources.tables import Tables
 
@@ -28,6 +28,12 @@ def _bronze(spark: SparkSession, folder: str) -> DataFrame:
     return landing.land_arrivals(Tables(spark, folder).api_responses)
 
 
+def landed_bronze(t: Tables) -> DataFrame:
+    """v1 bronze of the folder's responses, written once to the run's work folder for jobs
+    that read it more than once (in production this is the stored bronze table)."""
+    return stage(landing.land_arrivals(t.api_responses), "bronze_emt_raw")
+
+
 def _resolved(bronze: DataFrame, c: Catalogue) -> DataFrame:
     return arr.resolve_items(arr.poll_items(bronze), c.stop_lines, c.lines)
 
@@ -71,7 +77,7 @@ def arrival_observations(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    bronze = landing.land_arrivals(t.api_responses)
+    bronze = landed_bronze(t)
     return arr.quarantine_rejects(bronze, _resolved(bronze, build_catalogue(t)))
 
 
@@ -81,7 +87,7 @@ def latest_polls(spark: SparkSession, folder: str) -> DataFrame:
 
 def best_arrival(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    bronze = landing.land_arrivals(t.api_responses)
+    bronze = landed_bronze(t)
     obs = arr.dedupe_observations(arr.observation_candidates(_resolved(bronze, build_catalogue(t))))
     return brd.best_arrival(obs, brd.latest_polls(bronze))
 
@@ -90,7 +96,7 @@ def append_new(spark: SparkSession, folder: str, cut=CUT, target_path: str | Non
     """Idempotent append: observations of polls before ``cut`` form the target; those of
     later polls are inserted when their key is new.  Returns the inserted rows."""
     t = Tables(spark, folder)
-    bronze = landing.land_arrivals(t.api_responses)
+    bronze = landed_bronze(t)
     c = build_catalogue(t)
     cut_col = brd.ts_lit(cut)
     path = target_path or new_run_dir(spark, "silver_arrival_observations")
@@ -108,7 +114,7 @@ def append_new(spark: SparkSession, folder: str, cut=CUT, target_path: str | Non
 
 def replace_by_key(spark: SparkSession, folder: str, cut=CUT) -> DataFrame:
     """Latest poll per stop carried forward: the batch after ``cut`` replaces the stops it holds."""
-    bronze = _bronze(spark, folder)
+    bronze = landed_bronze(Tables(spark, folder))
     cut_col = brd.ts_lit(cut)
     state = brd.latest_polls(bronze.filter(F.col("ingested_at") < cut_col)).drop("payload_sha")
     batch = brd.latest_polls(bronze.filter(F.col("ingested_at") >= cut_col)).drop("payload_sha")
@@ -236,7 +242,7 @@ def layer_audit(spark: SparkSession, folder: str, as_of=brd.AS_OF, stale_s: int
 def v1_board(t: Tables, c: Catalogue | None = None, as_of=brd.AS_OF, stale_s: int = brd.STALE_S) -> DataFrame:
     """The v1 board computed from the folder's responses without writing tables."""
     c = c or build_catalogue(t)
-    bronze = landing.land_arrivals(t.api_responses)
+    bronze = landed_bronze(t)
     obs = arr.dedupe_observations(arr.observation_candidates(_resolved(bronze, c)))
     latest = brd.latest_polls(bronze)
     return brd.eta_board(c.stop_lines, c.lines, latest, brd.best_arrival(obs, latest), as_of, stale_s)

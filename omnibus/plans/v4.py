@@ -14,6 +14,7 @@ from omnibus.operators import arrivals as arr
 from omnibus.operators import board as brd
 from omnibus.operators import catalogue as cat
 from omnibus.operators import facts as fct
+from omnibus.plans.arrivals import landed_bronze
 from omnibus.plans.catalogue import build_catalogue
 from omnibus.schemas import ALERT_COLUMNS, GOLD_V4, GOLD_V4_KEY
 from omnibus.session import materialize, new_run_dir, stage
@@ -55,7 +56,7 @@ def _seed(t: Tables, all_stops: bool = False) -> DataFrame:
 def poll_facts_of(t: Tables, load_date=cat.LOAD_DATE) -> DataFrame:
     """v4 facts of the folder's responses, written once to the run's work folder (they
     are the silver table every board column is computed from)."""
-    bronze = landing.land_arrivals(t.api_responses)
+    bronze = landed_bronze(t)
     c, items = _items_with_direction(t, bronze)
     polls = arr.poll_times(bronze).filter(F.col("poll_time").isNotNull())
     calendar = stage(cat.calendar_days(t.api_responses), "calendar_days")
@@ -138,6 +139,13 @@ def arrival_board(spark: SparkSession, t: Tables, facts: DataFrame, as_of=brd.AS
     return board
 
 
+def v4_board(spark: SparkSession, t: Tables, as_of=brd.AS_OF, stale_s: int = brd.STALE_S) -> DataFrame:
+    """The v4 board computed from the folder's tables without the stored-table merge: the
+    arrival columns with the alert columns of the lines set at ``as_of``."""
+    active = alr.apply_alerts(alr.current_alerts(t.api_responses, t.gtfs_routes), as_of)
+    return alr.alert_columns(arrival_board(spark, t, poll_facts_of(t), as_of, stale_s), active)
+
+
 ARRIVAL_COLUMNS = [c for c in GOLD_V4.fieldNames() if c not in GOLD_V4_KEY and c not in ALERT_COLUMNS]
 
 
