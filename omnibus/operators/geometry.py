@@ -118,10 +118,11 @@ def route_geojson(requests: DataFrame, shapes: DataFrame) -> DataFrame:
     r = requests.filter(F.col("line").isNotNull()).select(
         "request_id", F.lower(strip(F.col("line"))).alias("_q"),
         F.coalesce(F.col("direction_id"), F.lit(0)).alias("_d"))
-    s = shapes.filter(F.col("n_points") >= 2).select(F.lower("line_label").alias("_q"), "line_label", "direction_id",
-                                                     "n_points", "points")
+    s = shapes.select(F.lower("line_label").alias("_q"), "line_label", "direction_id", "n_points", "points")
     j = r.join(s, "_q", "left")
-    pref = F.when(F.col("direction_id") == F.col("_d"), 0).when(F.col("direction_id") == 1 - F.col("_d"), 1)
+    usable = F.col("n_points") >= 2
+    pref = F.when(usable & (F.col("direction_id") == F.col("_d")), 0) \
+            .when(usable & (F.col("direction_id") == 1 - F.col("_d")), 1)
     j = j.withColumn("_pref", pref)
     g = j.groupBy("request_id").agg(
         F.min(F.when(F.col("_pref").isNotNull(),
