@@ -38,12 +38,14 @@ def _size0(arr: Column) -> Column:
     return F.when(arr.isNull(), F.lit(0)).otherwise(F.size(arr))
 
 
-def _all_items(env: Column) -> Column:
+def all_items(env: Column) -> Column:
+    """Every ``Arrive`` item of an envelope, over all data entries, in payload order."""
     return F.flatten(F.transform(F.coalesce(env["data"], F.array()),
                                  lambda d: F.coalesce(d["Arrive"], F.array())))
 
 
-def _all_lines(env: Column) -> Column:
+def all_lines(env: Column) -> Column:
+    """Every ``StopInfo.lines`` entry of an envelope, in payload order."""
     return F.flatten(F.transform(
         F.coalesce(env["data"], F.array()),
         lambda d: F.flatten(F.transform(F.coalesce(d["StopInfo"], F.array()),
@@ -79,7 +81,7 @@ def parse_polls(bronze: DataFrame) -> DataFrame:
     return p.select(
         "ingest_id", "request_key", "request_stop_id", "ingested_at", "api_code", "raw_datetime", "poll_time",
         n_arrivals.alias("n_arrivals"),
-        _size0(_all_lines(F.col("env"))).alias("n_lines"),
+        _size0(all_lines(F.col("env"))).alias("n_lines"),
     )
 
 
@@ -91,7 +93,7 @@ def poll_items(bronze: DataFrame) -> DataFrame:
     Polls without a valid time explode to no items (they are quarantined whole).
     """
     p = parsed_polls(bronze)
-    lines = _all_lines(F.col("env"))
+    lines = all_lines(F.col("env"))
 
     def clean(item: Column) -> Column:
         label = strip(item["line"])
@@ -108,7 +110,7 @@ def poll_items(bronze: DataFrame) -> DataFrame:
 
     # posexplode_outer, then a filter on its output: for a plain explode Spark infers a
     # non-empty-array filter and pushes it below this projection, copying the parse into it.
-    items = F.when(F.col("poll_time").isNotNull(), F.transform(_all_items(F.col("env")), clean))
+    items = F.when(F.col("poll_time").isNotNull(), F.transform(all_items(F.col("env")), clean))
     exploded = (p.select("ingest_id", "request_key", "ingested_at", "poll_time",
                          F.sha2(F.col("payload_json"), 256).alias("payload_sha"), items.alias("items"))
                  .select("*", F.posexplode_outer("items").alias("item_pos", "it")).drop("items")
@@ -123,12 +125,13 @@ def poll_items(bronze: DataFrame) -> DataFrame:
 
 def flatten_arrivals(items: DataFrame) -> DataFrame:
     """Bus items with a line label and a bus id (the rest are quarantined)."""
-    return (items.filter(_has_keys())
+    return (items.filter(has_keys())
                  .select("ingest_id", "item_pos", "request_key", "stop_id", "line_label", "bus_id",
                          "destination", "eta_seconds", "poll_time", "ingested_at"))
 
 
-def _has_keys() -> Column:
+def has_keys() -> Column:
+    """The item has a non-empty line label and bus id."""
     return (F.coalesce(F.col("line_label"), F.lit("")) != "") & (F.coalesce(F.col("bus_id"), F.lit("")) != "")
 
 
@@ -158,7 +161,7 @@ def resolve_items(items: DataFrame, stop_lines: DataFrame, lines_dim: DataFrame)
 
 def resolve_line_ids(resolved: DataFrame) -> DataFrame:
     """Resolved items of :func:`flatten_arrivals` with the lookup level used."""
-    return (resolved.filter(_has_keys() & F.col("line_id").isNotNull())
+    return (resolved.filter(has_keys() & F.col("line_id").isNotNull())
                     .select("ingest_id", "item_pos", "line_label", "line_id", "level"))
 
 
@@ -169,7 +172,7 @@ def observation_key(stop: Column, line_id: Column, bus: Column, poll_time: Colum
 
 def observation_candidates(resolved: DataFrame) -> DataFrame:
     """Items that become observations: keys present, integer stop, resolved line."""
-    return (resolved.filter(_has_keys() & F.col("stop_int").isNotNull() & F.col("line_id").isNotNull())
+    return (resolved.filter(has_keys() & F.col("stop_int").isNotNull() & F.col("line_id").isNotNull())
                     .select(observation_key(F.col("stop_int"), F.col("line_id"), F.col("bus_id"),
                                             F.col("poll_time")).alias("_rk"),
                             F.col("stop_int").alias("stop_id"), "line_id", "line_label", "bus_id",
@@ -203,7 +206,7 @@ def quarantine_rejects(bronze: DataFrame, resolved: DataFrame) -> DataFrame:
     bad_time = (poll_times(bronze).filter(F.col("poll_time").isNull())
                 .select("ingest_id", F.lit(None).cast("int").alias("item_pos"), F.lit("bad_datetime").alias("reason"),
                         "request_key", "ingested_at", F.lit(None).cast("string").alias("line_label")))
-    reason = (F.when(~_has_keys() | F.col("stop_int").isNull(), F.lit("missing_keys"))
+    reason = (F.when(~has_keys() | F.col("stop_int").isNull(), F.lit("missing_keys"))
                .when(F.col("line_id").isNull(), F.lit("unresolved_line")))
     items = (resolved.withColumn("reason", reason).filter(F.col("reason").isNotNull())
                      .select("ingest_id", "item_pos", "reason", "request_key", "ingested_at", "line_label"))

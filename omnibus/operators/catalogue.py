@@ -256,8 +256,8 @@ def day_types(polls: DataFrame, responses: DataFrame) -> DataFrame:
 
 def line_colors(parsed: DataFrame, lines: DataFrame) -> DataFrame:
     """Display colour per label of the lines dimension, newest observed first, grey when unseen."""
-    from omnibus.operators.arrivals import _all_lines
-    obs = (parsed.select("ingested_at", F.explode(_all_lines(F.col("env"))).alias("l"))
+    from omnibus.operators.arrivals import all_lines
+    obs = (parsed.select("ingested_at", F.explode(all_lines(F.col("env"))).alias("l"))
                  .select("ingested_at", strip(F.col("l.label")).alias("line_label"),
                          F.upper(strip(F.col("l.color"))).alias("c"))
                  .filter(F.col("c") != "")

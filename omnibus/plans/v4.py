@@ -38,7 +38,7 @@ def land_raw_v4(spark: SparkSession, folder: str, bronze_path: str | None = None
 def _items_with_direction(t: Tables, bronze: DataFrame):
     c = build_catalogue(t)
     resolved = arr.resolve_items(arr.poll_items(bronze), c.stop_lines, c.lines)
-    items = resolved.filter(arr._has_keys())
+    items = resolved.filter(arr.has_keys())
     return c, fct.resolve_direction(items, stage(fct.line_names(t.api_responses), "line_names"))
 
 

@@ -22,13 +22,20 @@ from omnibus.sources.tables import Tables
 TRIGGER_S = 60
 
 
-def response_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The response table read as a file stream, in landing order."""
-    path = f"{folder.rstrip('/')}/api_responses.parquet"
-    reader = spark.readStream.schema(spark.read.parquet(path).schema).option("pathGlobFilter", "api_responses.parquet")
+def response_stream(spark: SparkSession, folder: str, source: str | None = None,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """The response log read as a file stream, in landing order.
+
+    By default the stream reads the folder's ``api_responses.parquet``; ``source`` names a
+    landing folder instead, where each new Parquet file (at any depth) is new input.
+    """
+    schema = spark.read.parquet(f"{folder.rstrip('/')}/api_responses.parquet").schema
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    if source:
+        return reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").parquet(source)
+    return reader.option("pathGlobFilter", "api_responses.parquet").parquet(folder)
 
 
 def stored_catalogue(spark: SparkSession, t: Tables, root: str) -> Catalogue:
@@ -38,6 +45,12 @@ def stored_catalogue(spark: SparkSession, t: Tables, root: str) -> Catalogue:
                      materialize(c.stop_lines, f"{root}/stop_lines"), materialize(c.lines, f"{root}/lines"))
 
 
+def _catalogue_of(spark: SparkSession, t: Tables, path: str) -> Catalogue:
+    if sinks.table_exists(spark, f"{path}/lines"):
+        return Catalogue(*(spark.read.parquet(f"{path}/{n}") for n in ("stops", "headsigns", "stop_lines", "lines")))
+    return stored_catalogue(spark, t, path)
+
+
 def arrivals_batch(c: Catalogue, store: V1Store, as_of, stale_s: int):
     def run(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
@@ -50,14 +63,16 @@ def arrivals_batch(c: Catalogue, store: V1Store, as_of, stale_s: int):
 
 
 def stream_arrivals(spark: SparkSession, folder: str, as_of=brd.AS_OF, stale_s: int = brd.STALE_S,
-                    root: str | None = None, available_now: bool = True) -> DataFrame:
+                    root: str | None = None, available_now: bool = True, source: str | None = None,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the arrival stream (to the end of the log with ``available_now``, else every
-    60 s) and return the board it keeps."""
+    60 s) and return the board it keeps.  Rerunning with the same ``root`` resumes from
+    its checkpoint and tables."""
     root = root or new_run_dir(spark, "stream_arrivals")
     t = Tables(spark, folder)
-    c = stored_catalogue(spark, t, f"{root}/catalogue")
+    c = _catalogue_of(spark, t, f"{root}/catalogue")
     store = V1Store(f"{root}/tables")
-    writer = (response_stream(spark, folder).writeStream
+    writer = (response_stream(spark, folder, source, max_files_per_trigger).writeStream
               .foreachBatch(arrivals_batch(c, store, as_of, stale_s))
               .option("checkpointLocation", f"{root}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{TRIGGER_S} seconds")
