@@ -30,12 +30,12 @@ class Catalogue:
 
 
 def build_catalogue(t: Tables, load_date=cat.LOAD_DATE, centre=(CENTRE_LAT, CENTRE_LON),
-                    radius_m: float = SCOPE_RADIUS_M, stored: bool = True) -> Catalogue:
+                    radius_m: float = SCOPE_RADIUS_M, stored: bool = False) -> Catalogue:
     """Stops, headsigns, stop-lines and lines from the GTFS tables.
 
-    With ``stored`` each dimension is written once to the run's work folder: they are
-    small, and every later join then reads a few files instead of replaying the GTFS
-    joins (the catalogue feeds several joins of one job).
+    The dimensions are small (bounded by the network, not by traffic), so by default a
+    job recomputes them where it joins them.  With ``stored`` each is written once to the
+    run's work folder, for long-lived consumers such as streams.
     """
     keep = stage if stored else (lambda df, name: df)
     stops = keep(cat.stops_dim(t.gtfs_stops, load_date, centre, radius_m), "stops_dim")
