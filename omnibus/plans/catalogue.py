@@ -12,6 +12,7 @@ from omnibus.functions.geo import CENTRE_LAT, CENTRE_LON, SCOPE_RADIUS_M
 from omnibus.operators import catalogue as cat
 from omnibus.operators.arrivals import parsed_polls, poll_times
 from omnibus.sources.landing import land_arrivals
+from omnibus.sources.gtfs import read_gtfs
 from omnibus.sources.sinks import overwrite_snapshot, write_text_lines
 from omnibus.sources.tables import Tables
 from omnibus.session import new_run_dir, stage
@@ -29,22 +30,37 @@ class Catalogue:
     lines: DataFrame
 
 
-def build_catalogue(t: Tables, load_date=cat.LOAD_DATE, centre=(CENTRE_LAT, CENTRE_LON),
-                    radius_m: float = SCOPE_RADIUS_M, stored: bool = False) -> Catalogue:
-    """Stops, headsigns, stop-lines and lines from the GTFS tables.
+def catalogue_of(gtfs_stops: DataFrame, gtfs_routes: DataFrame, gtfs_trips: DataFrame, gtfs_stop_times: DataFrame,
+                 load_date=cat.LOAD_DATE, centre=(CENTRE_LAT, CENTRE_LON), radius_m: float = SCOPE_RADIUS_M,
+                 stored: bool = False) -> Catalogue:
+    """Stops, headsigns, stop-lines and lines from GTFS text tables.
 
     The dimensions are small (bounded by the network, not by traffic), so by default a
     job recomputes them where it joins them.  With ``stored`` each is written once to the
     run's work folder, for long-lived consumers such as streams.
     """
     keep = stage if stored else (lambda df, name: df)
-    stops = keep(cat.stops_dim(t.gtfs_stops, load_date, centre, radius_m), "stops_dim")
-    heads = keep(cat.line_headsigns(t.gtfs_trips), "line_headsigns")
-    sl = keep(cat.stop_lines(t.gtfs_stop_times, t.gtfs_trips, t.gtfs_routes, stops, load_date), "stop_lines")
-    lines = keep(cat.lines_dim(t.gtfs_routes, heads, sl, stops, load_date), "lines_dim")
+    stops = keep(cat.stops_dim(gtfs_stops, load_date, centre, radius_m), "stops_dim")
+    heads = keep(cat.line_headsigns(gtfs_trips), "line_headsigns")
+    sl = keep(cat.stop_lines(gtfs_stop_times, gtfs_trips, gtfs_routes, stops, load_date), "stop_lines")
+    lines = keep(cat.lines_dim(gtfs_routes, heads, sl, stops, load_date), "lines_dim")
     return Catalogue(stops, heads, sl, lines)
 
 
+def build_catalogue(t: Tables, load_date=cat.LOAD_DATE, centre=(CENTRE_LAT, CENTRE_LON),
+                    radius_m: float = SCOPE_RADIUS_M, stored: bool = False) -> Catalogue:
+    """The catalogue of a folder's GTFS tables (see :func:`catalogue_of`)."""
+    return catalogue_of(t.gtfs_stops, t.gtfs_routes, t.gtfs_trips, t.gtfs_stop_times, load_date, centre, radius_m,
+                        stored)
+
+
+def catalogue_from_feed(spark: SparkSession, feed_path: str, load_date=cat.LOAD_DATE,
+                        centre=(CENTRE_LAT, CENTRE_LON), radius_m: float = SCOPE_RADIUS_M) -> Catalogue:
+    """The catalogue of a published GTFS feed (a folder of ``.txt`` files or a zip)."""
+    g = read_gtfs(spark, feed_path, ("stops", "routes", "trips", "stop_times"))
+    return catalogue_of(g["stops"], g["routes"], g["trips"], g["stop_times"], load_date, centre, radius_m)
+
+
 def stops_dim(spark: SparkSession, folder: str, load_date=cat.LOAD_DATE) -> DataFrame:
     """v1 stop dimension; logs how many GTFS rows had no usable id."""
     t = Tables(spark, folder)

@@ -36,3 +36,12 @@ def test_column_merges_commute(spark):
     ba = sorted(tuple(r) for r in arrival_merge(alert_merge(target)).collect())
     assert ab == [("a", None, False, None), ("b", 20, True, "x"), ("c", 5, False, None)]
     assert ba == ab
+
+
+def test_create_tables_is_repeatable(spark, tmp_path):
+    from omnibus.schemas import TABLES
+    first = sinks.create_tables(spark, str(tmp_path), "v4")
+    again = sinks.create_tables(spark, str(tmp_path), "v4")
+    assert first == again and set(first) == set(TABLES["v4"])
+    gold = spark.read.parquet(first["gold_emt_stop_line"])
+    assert gold.count() == 0 and len(gold.columns) == 29
