@@ -170,14 +170,16 @@ def line_stop_lists(responses: DataFrame) -> DataFrame:
 
 
 def seed_served_stops(responses: DataFrame, gtfs_stops: DataFrame, all_stops: bool = False,
-                      centre=(CENTRE_LAT, CENTRE_LON), radius_m: float = SCOPE_RADIUS_M) -> DataFrame:
+                      centre=(CENTRE_LAT, CENTRE_LON), radius_m: float = SCOPE_RADIUS_M,
+                      lists: DataFrame | None = None) -> DataFrame:
     """v4 served (stop, line, direction) from the operator's stop lists.
 
     Path 1 is direction 0 and path 2 is direction 1 (path 1 buses head for ``name_b``).
     Stop names come from GTFS (smallest non-empty name of the raw id), else the list.
-    Only stops within the geofence on GTFS coordinates unless ``all_stops``.
+    Only stops within the geofence on GTFS coordinates unless ``all_stops``.  ``lists``
+    may pass :func:`line_stop_lists` already computed.
     """
-    lists = line_stop_lists(responses).filter(F.col("path").isin(1, 2))
+    lists = (lists if lists is not None else line_stop_lists(responses)).filter(F.col("path").isin(1, 2))
     pts = geofence(gtfs_points(gtfs_stops), "lat", "lon", centre, radius_m)
     gtfs = (gtfs_stops.select(F.col("stop_id").alias("sid"), F.when(strip(F.col("stop_name")) != "",
                                                                    F.col("stop_name")).alias("nm"))
@@ -196,9 +198,10 @@ def seed_served_stops(responses: DataFrame, gtfs_stops: DataFrame, all_stops: bo
                     (F.col("b.list_pos") == 0).alias("is_terminus"))
 
 
-def lines_missing_a_path(responses: DataFrame) -> DataFrame:
+def lines_missing_a_path(responses: DataFrame, lists: DataFrame | None = None) -> DataFrame:
     """Lines whose newest stop lists cover only one of the two paths."""
-    return (line_stop_lists(responses).select("line_id", "path").distinct()
+    lists = lists if lists is not None else line_stop_lists(responses)
+    return (lists.select("line_id", "path").distinct()
             .groupBy("line_id").agg(F.count_distinct("path").alias("n_paths"))
             .filter(F.col("n_paths") < 2))
 

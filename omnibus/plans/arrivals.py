@@ -28,10 +28,12 @@ def _bronze(spark: SparkSession, folder: str) -> DataFrame:
     return landing.land_arrivals(Tables(spark, folder).api_responses)
 
 
-def landed_bronze(t: Tables) -> DataFrame:
-    """v1 bronze of the folder's responses, written once to the run's work folder for jobs
-    that read it more than once (in production this is the stored bronze table)."""
-    return stage(landing.land_arrivals(t.api_responses), "bronze_emt_raw")
+def landed_bronze(t: Tables, responses: DataFrame | None = None) -> DataFrame:
+    """v1 bronze of the folder's responses (or of ``responses``), written once to the run's
+    work folder for jobs that read it more than once (in production this is the stored
+    bronze table)."""
+    source = t.api_responses if responses is None else responses
+    return t.memo("bronze", lambda: stage(landing.land_arrivals(source), "bronze_emt_raw"))
 
 
 def _resolved(bronze: DataFrame, c: Catalogue) -> DataFrame:

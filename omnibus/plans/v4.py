@@ -35,11 +35,20 @@ def land_raw_v4(spark: SparkSession, folder: str, bronze_path: str | None = None
     return spark.read.parquet(path)
 
 
+def _lists(t: Tables) -> DataFrame:
+    """The operator's newest stop lists, written once per job (seed and names read them)."""
+    return t.memo("line_stop_lists", lambda: stage(cat.line_stop_lists(t.api_responses), "line_stop_lists"))
+
+
+def _calendar(t: Tables) -> DataFrame:
+    return t.memo("calendar", lambda: stage(cat.calendar_days(t.api_responses), "calendar_days"))
+
+
 def _items_with_direction(t: Tables, bronze: DataFrame):
-    c = build_catalogue(t)
+    c = t.memo("catalogue", lambda: build_catalogue(t))
     resolved = arr.resolve_items(arr.poll_items(bronze), c.stop_lines, c.lines)
     items = resolved.filter(arr.has_keys())
-    return c, fct.resolve_direction(items, stage(fct.line_names(t.api_responses), "line_names"))
+    return c, fct.resolve_direction(items, fct.line_names(t.api_responses, _lists(t)))
 
 
 def resolve_direction(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,24 +59,26 @@ def resolve_direction(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _seed(t: Tables, all_stops: bool = False) -> DataFrame:
-    return stage(cat.seed_served_stops(t.api_responses, t.gtfs_stops, all_stops), "seed_served_stops")
+    return t.memo(f"seed-{all_stops}", lambda: stage(
+        cat.seed_served_stops(t.api_responses, t.gtfs_stops, all_stops, lists=_lists(t)), "seed_served_stops"))
 
 
 def poll_facts_of(t: Tables, load_date=cat.LOAD_DATE) -> DataFrame:
     """v4 facts of the folder's responses, written once to the run's work folder (they
     are the silver table every board column is computed from)."""
-    bronze = landed_bronze(t)
-    c, items = _items_with_direction(t, bronze)
-    polls = arr.poll_times(bronze).filter(F.col("poll_time").isNotNull())
-    calendar = stage(cat.calendar_days(t.api_responses), "calendar_days")
-    return stage(fct.poll_facts(polls, items, _seed(t), c.stops, calendar, load_date), "poll_facts")
+    def build():
+        bronze = landed_bronze(t)
+        c, items = _items_with_direction(t, bronze)
+        polls = arr.poll_times(bronze).filter(F.col("poll_time").isNotNull())
+        return stage(fct.poll_facts(polls, items, _seed(t), c.stops, _calendar(t), load_date), "poll_facts")
+    return t.memo(f"facts-{load_date}", build)
 
 
 def silver_arrives_v4(spark: SparkSession, folder: str, silver_path: str | None = None) -> DataFrame:
     """v4 poll facts appended by key (only new ``_rk`` values are stored); fails when a
     seeded line lacks one of its directions."""
     t = Tables(spark, folder)
-    missing = cat.lines_missing_a_path(t.api_responses).limit(5).collect()
+    missing = cat.lines_missing_a_path(t.api_responses, _lists(t)).limit(5).collect()
     if missing:
         raise ValueError(f"lines with only one direction: {[r.line_id for r in missing]}")
     facts = poll_facts_of(t)
@@ -120,7 +131,7 @@ def arrival_board(spark: SparkSession, t: Tables, facts: DataFrame, as_of=brd.AS
     seed = _seed(t)
     slots = brd.two_slot_eta(facts)
     freq = brd.observed_headway(facts, seed)
-    dt = as_of_day_type(spark, stage(cat.calendar_days(t.api_responses), "calendar_days"), as_of)
+    dt = as_of_day_type(spark, _calendar(t), as_of)
     loaded = F.to_timestamp(F.lit(str(load_date)))
     j = (seed.join(slots, GOLD_V4_KEY, "left").join(freq, "line_id", "left").crossJoin(F.broadcast(dt)))
     updated = F.coalesce(F.col("last_poll"), loaded)

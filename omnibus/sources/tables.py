@@ -19,8 +19,16 @@ class Tables:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._memo: dict = {}
         use_utc(spark)
 
+    def memo(self, name: str, build):
+        """The value ``build()`` made once per ``Tables`` (one job): intermediates that
+        several steps of a job read are built, and written, only once."""
+        if name not in self._memo:
+            self._memo[name] = build()
+        return self._memo[name]
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
