@@ -64,7 +64,12 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     here = os.path.dirname(os.path.abspath(__file__))
-    stage = tempfile.mkdtemp(prefix="omnibus-pkg-")
-    archive = shutil.make_archive(os.path.join(stage, "omnibus"), "zip", os.path.dirname(here), "omnibus")
+    root = work_root(spark)
+    if "://" in root and not root.startswith("file://"):
+        folder = tempfile.mkdtemp(prefix="omnibus-pkg-")       # the archive is only read by the driver
+    else:
+        folder = os.path.join(root.replace("file://", ""), f"omnibus-pkg-{uuid.uuid4().hex[:12]}")
+        os.makedirs(folder)
+    archive = shutil.make_archive(os.path.join(folder, "omnibus"), "zip", os.path.dirname(here), "omnibus")
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
