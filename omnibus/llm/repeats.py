@@ -25,9 +25,8 @@ from omnibus.llm.text import (
 from omnibus.session import ship_package
 
 WORDS = byte_table(lambda b: b not in WHITE_SPACE, lower=False)
-GROUP_BYTES = 12 << 20          # text whose suffixes one group holds, on average
-BUCKET_BYTES = 12 << 20         # text of the documents that get their marks back together
-SLICE_BYTES = 8 << 20
+GROUP_BYTES = 8 << 20          # text whose suffixes one group holds, on average
+BUCKET_BYTES = 8 << 20         # text of the documents that get their marks back together
 
 
 def _depths(window: int) -> list[int]:
@@ -78,7 +77,7 @@ def _suffixes(window: int, groups: int, heavy: dict[int, np.ndarray]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(batch["doc_id"].is_valid()).sort_by("doc_id")
-            for part in text_slices(batch, limit=SLICE_BYTES):
+            for part in text_slices(batch):
                 codes, first = word_codes(encoded(part["text"].to_pylist()), WORDS)
                 doc = np.repeat(np.arange(part.num_rows), np.diff(first))
                 at = np.flatnonzero(np.arange(len(codes)) + window <= first[doc + 1]) if len(codes) else np.zeros(0, int)

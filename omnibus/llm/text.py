@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from omnibus.session import ship_package
 
 SLICE_BYTES = 4 << 20
+PIECE_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _POWERS: dict[str, np.ndarray] = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
@@ -71,14 +72,24 @@ def byte_table(is_word: Callable[[int], bool], lower: bool) -> np.ndarray:
 
 
 def word_codes(texts: list[bytes], table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of all words of the texts in order, and where each text's words begin (one more at the end)."""
-    joined = np.frombuffer(b"\n".join([b"", *texts, b""]), np.uint8)
-    symbols = table[joined]
-    inside = symbols != 0
-    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
-    starts, ends = edges[::2], edges[1::2]
-    first = np.cumsum([1, *(len(t) + 1 for t in texts)])
-    return span_codes(symbols, starts, ends), np.searchsorted(starts, first)
+    """Codes of all words of the texts in order, and where each text's words begin (one more at the end).
+
+    Texts are read about ``PIECE_BYTES`` at a time, which bounds the arrays over single bytes.
+    """
+    codes, first, done, at = [], [np.zeros(1, np.int64)], 0, 0
+    while at < len(texts):
+        end, size = at, 0
+        while end < len(texts) and (end == at or size + len(texts[end]) <= PIECE_BYTES):
+            size += len(texts[end])
+            end += 1
+        symbols = table[np.frombuffer(b"\n".join([b"", *texts[at:end], b""]), np.uint8)]
+        inside = symbols != 0
+        edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+        starts = edges[::2]
+        codes.append(span_codes(symbols, starts, edges[1::2]))
+        first.append(done + np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts[at:end]]) + 1))
+        done, at = done + len(starts), end
+    return np.concatenate([np.zeros(0, np.uint64), *codes]), np.concatenate(first)
 
 
 def packed(values: np.ndarray, step: bool = False) -> bytes:
