@@ -17,8 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from omnibus.llm.text import map_arrow
-from omnibus.session import ship_package
+from omnibus.llm.text import map_arrow, ready_workers
 
 # How the byte-level vocabulary splits text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -115,7 +114,7 @@ def packed_sequences(docs: DataFrame, folder: str, length: int = 2048, end_id: i
     ``keep_ids``).  Every document ends with ``end_id``, so a null or empty text is one id.
     Repeated rows and null ids are packed like any others.
     """
-    ship_package(docs.sparkSession)
+    ready_workers(docs.sparkSession)
     groups = max(1, docs.select("doc_id").count() // group_docs)
     dealt = tokenised(docs, folder, length, end_id, keep_ids).withColumn(
         "group", F.pmod(F.xxhash64("doc_id", "doc_tokens", "checks", F.lit(seed)), F.lit(groups)))

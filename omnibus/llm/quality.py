@@ -18,7 +18,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from omnibus.session import ship_package, stage
+from omnibus.llm.text import ready_workers
+from omnibus.session import stage
 
 STATISTICS = ["words", "word_length", "distinct_words", "top_word", "same_word_runs", "distinct_lines", "line_words",
               "letters", "capitals", "digits", "beyond_ascii", "marks", "rare_marks", "marked_words"]
@@ -100,7 +101,7 @@ def learn(rows: DataFrame, trees: int = 12, depth: int = 3, penalty: float = 0.0
 
 def learn_from(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000) -> Column:
     """The score expression taught by about ``sample_rows`` labelled documents, picked by a hash of their id."""
-    ship_package(docs.sparkSession)
+    ready_workers(docs.sparkSession)
     known = labels.where("doc_id is not null and quality in (0, 1)").select("doc_id", F.col("quality").cast("double").alias("label"))
     some = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(-(-max(1, known.count()) // sample_rows))) == 0)
     told = docs.select("doc_id", "text").join(F.broadcast(some), "doc_id")         # about sample_rows rows

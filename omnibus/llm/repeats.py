@@ -21,8 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from omnibus.llm.text import (
-    WHITE_SPACE, byte_table, encoded, map_arrow, packed, span_codes, text_slices, unpacked, word_codes)
-from omnibus.session import ship_package
+    WHITE_SPACE, byte_table, encoded, map_arrow, packed, ready_workers, span_codes, text_slices, unpacked, word_codes)
 
 WORDS = byte_table(lambda b: b not in WHITE_SPACE, lower=False)
 GROUP_BYTES = 8 << 20          # text whose suffixes one group holds, on average
@@ -184,7 +183,7 @@ def without_repeats(docs: DataFrame, window: int = 20, one_space: bool = False)
     space.  Null texts have no words; rows with a null id neither lose words nor make others
     lose them; rows that share an id count as one document, whose copies all stay.
     """
-    ship_package(docs.sparkSession)
+    ready_workers(docs.sparkSession)
     size = docs.agg(F.count(F.lit(1)).alias("docs"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes")).first()
     groups, buckets = (int(size.bytes // b) + 1 | 1 for b in (GROUP_BYTES, BUCKET_BYTES))
     heavy = heavy_prefixes(docs, window, groups, size.docs)

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from omnibus.session import ship_package
 
@@ -22,9 +22,18 @@ WHITE_SPACE = b" \t\n\x0b\x0c\r"
 _SYMBOLS = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def ready_workers(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers, and bound the text that they get at once.
+
+    By default a batch may hold 64 MB, which a worker then keeps several times over.
+    """
+    ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(SLICE_BYTES))
+
+
 def map_arrow(df: DataFrame, function: Callable, schema: str) -> DataFrame:
-    """``df.mapInArrow`` with this package importable in the Python workers."""
-    ship_package(df.sparkSession)
+    """``df.mapInArrow`` in workers that are ready for texts."""
+    ready_workers(df.sparkSession)
     return df.mapInArrow(function, schema)
 
 
