@@ -17,6 +17,24 @@ def parse_json_struct(text, schema) -> Column:
     return F.from_json(text, schema, {"mode": "PERMISSIVE"})
 
 
+def one_value(text) -> Column:
+    """The text as a one-item variant array, NULL or of another length unless it is valid JSON.
+
+    The parser stops at the end of a value; inside an array it has to read what follows.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+
+
+def _holds_one(v: Column) -> Column:
+    return F.coalesce(F.try_variant_get(v, "$[0]", "variant").isNotNull() & F.try_variant_get(v, "$[1]", "variant").isNull(), F.lit(False))
+
+
+def is_json(text) -> Column:
+    """Whether a text is one valid JSON value; false for NULL.  Repeated keys are valid."""
+    return F.transform(F.array(one_value(text)), _holds_one)[0]
+
+
 def envelope_head(text) -> Column:
     """``struct(valid, code, description, not_ok)`` of a JSON body from a single parse;
     ``not_ok`` marks valid JSON whose code is not ``'00'``.
@@ -24,9 +42,9 @@ def envelope_head(text) -> Column:
     The parsed value is bound once (as the element of a one-item array) so that filters
     pushed below the projection, and the projection itself, share one parse each.
     """
-    text = F.col(text) if isinstance(text, str) else text
-    return F.transform(F.array(F.try_parse_json(text)), lambda v: F.named_struct(
-        F.lit("valid"), v.isNotNull(),
-        F.lit("code"), F.try_variant_get(v, "$.code", "string"),
-        F.lit("description"), F.try_variant_get(v, "$.description", "string"),
-        F.lit("not_ok"), v.isNotNull() & ~F.try_variant_get(v, "$.code", "string").eqNullSafe("00")))[0]
+    def field(v: Column, name: str) -> Column:
+        return F.when(_holds_one(v), F.try_variant_get(v, f"$[0].{name}", "string"))
+
+    return F.transform(F.array(one_value(text)), lambda v: F.named_struct(
+        F.lit("valid"), _holds_one(v), F.lit("code"), field(v, "code"), F.lit("description"), field(v, "description"),
+        F.lit("not_ok"), _holds_one(v) & ~field(v, "code").eqNullSafe("00")))[0]

@@ -11,10 +11,10 @@ from omnibus.functions.ids import strip
 
 
 def _accent_table() -> tuple[str, str]:
-    """Pairs (letter, base letter) for Latin letters whose canonical decomposition is a
+    """Pairs (letter, base letter) for letters whose canonical decomposition is a
     base letter plus combining marks, built from the Unicode database."""
     src, dst = [], []
-    for cp in range(0x00C0, 0x0250):
+    for cp in range(0x00C0, 0x10000):
         ch = chr(cp)
         base = "".join(c for c in unicodedata.normalize("NFD", ch) if not unicodedata.combining(c))
         if len(base) == 1 and base != ch:

@@ -144,18 +144,13 @@ LATEST_SCHEMA = "request_stop_id int, ingest_id string, ingested_at timestamp, p
 
 
 def process_bronze_batch(spark: SparkSession, new_bronze: DataFrame, c: Catalogue, store: V1Store,
-                         as_of=brd.AS_OF, stale_s: int = brd.STALE_S) -> dict:
+                         as_of=brd.AS_OF, stale_s: int = brd.STALE_S, keep_board_if_empty: bool = False) -> dict:
     """One scheduled step on a batch of new bronze rows: silver append (new keys only),
     quarantine append, latest-poll state update and a fresh gold snapshot.
 
     Replaying a batch adds nothing: keys already stored are skipped everywhere.
     """
     resolved = materialize(_resolved(new_bronze, c), new_run_dir(spark, "resolved_items"))
-    silver = store.read_silver(spark)
-    batch = arr.dedupe_observations(arr.observation_candidates(resolved))
-    inserted = sinks.append_new(batch, silver, "_rk").withColumn("poll_date", F.to_date("datetime_polling"))
-    n_ins = sinks.append_rows(inserted, store.silver, partition_by=["poll_date"])
-
     q_old = sinks.read_or_empty(spark, store.quarantine, QUARANTINE)
     rejects = arr.quarantine_rejects(new_bronze, resolved)
     q_new = _anti_quarantine(rejects, q_old)
@@ -166,9 +161,20 @@ def process_bronze_batch(spark: SparkSession, new_bronze: DataFrame, c: Catalogu
     sinks.overwrite_snapshot(latest, store.latest, allow_empty=True)
     latest = spark.read.parquet(store.latest)
 
+    # Silver comes last: its newest poll is where the next run goes on, so a run that fails
+    # before this line is repeated in full.
+    silver = store.read_silver(spark)
+    batch = arr.dedupe_observations(arr.observation_candidates(resolved))
+    inserted = sinks.append_new(batch, silver, "_rk").withColumn("poll_date", F.to_date("datetime_polling"))
+    n_ins = sinks.append_rows(inserted, store.silver, partition_by=["poll_date"])
+
     silver = store.read_silver(spark)
     best = brd.best_arrival(silver, latest)
     board = brd.eta_board(c.stop_lines, c.lines, latest, best, as_of, stale_s)
+    if keep_board_if_empty:
+        board = materialize(board, new_run_dir(spark, "board"))
+        if board.isEmpty():
+            return {"inserted": n_ins, "rejects": n_rej, "gold": None}
     gold = sinks.overwrite_snapshot(board, store.gold)
     return {"inserted": n_ins, "rejects": n_rej, "gold": gold}
 

@@ -17,6 +17,7 @@ def use_utc(spark: SparkSession) -> None:
     """Pin the session time zone to UTC so that dates and formatted times are UTC."""
     if spark.conf.get("spark.sql.session.timeZone", None) != UTC:
         spark.conf.set("spark.sql.session.timeZone", UTC)
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")      # JSON with repeated keys is valid
 
 
 def work_root(spark: SparkSession) -> str:
@@ -27,6 +28,8 @@ def work_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         root = tempfile.mkdtemp(prefix="omnibus-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))

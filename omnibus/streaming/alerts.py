@@ -20,6 +20,9 @@ TRIGGER_S = 300
 AS_OF = _dt.datetime(2026, 3, 30, tzinfo=_dt.timezone.utc)
 
 
+SNAPSHOT = "snapshot_at timestamp, ingested_at timestamp, ingest_id string"
+
+
 class AlertStore:
     def __init__(self, root: str):
         self.alerts = f"{root}/silver_alerts"
@@ -30,16 +33,15 @@ class AlertStore:
 def alerts_batch(routes: DataFrame, store: AlertStore, as_of):
     def run(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        feeds = alr.alert_feeds(batch)
-        newest = feeds.agg(F.max("snapshot_at").alias("t")).first()["t"]
-        if newest is None:
+        newest = alr.alert_feeds(batch).agg(alr.newest_feed().alias("f")).select("f.*").first()
+        if newest.snapshot_at is None:
             return
-        held = sinks.read_or_empty(spark, store.snapshot, "t timestamp").agg(F.max("t")).first()[0]
-        if held is not None and newest < held:
+        held = sinks.read_or_empty(spark, store.snapshot, SNAPSHOT).agg(alr.newest_feed().alias("f")).select("f.*").first()
+        if held.snapshot_at is not None and tuple(newest) < tuple(held):
             return
         current = materialize(alr.current_alerts(batch, routes), new_run_dir(spark, f"alerts-{epoch_id}"))
         sinks.overwrite_snapshot(current, store.alerts, allow_empty=True)
-        sinks.overwrite_snapshot(spark.createDataFrame([(newest,)], "t timestamp"), store.snapshot)
+        sinks.overwrite_snapshot(spark.createDataFrame([tuple(newest)], SNAPSHOT), store.snapshot)
         if sinks.table_exists(spark, store.board):
             active = alr.apply_alerts(spark.read.parquet(store.alerts), as_of)
             board = materialize(alr.alert_columns(spark.read.parquet(store.board), active),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from omnibus.operators import board as brd
 from omnibus.plans.arrivals import V1Store, process_bronze_batch
 from omnibus.plans.catalogue import Catalogue, build_catalogue
-from omnibus.schemas import BRONZE_V1
+from omnibus.schemas import BRONZE_V1, GOLD_V1
 from omnibus.session import materialize, new_run_dir
 from omnibus.sources import landing, sinks
 from omnibus.sources.tables import Tables
@@ -35,7 +35,8 @@ def response_stream(spark: SparkSession, folder: str, source: str | None = None,
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if source:
         return reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").parquet(source)
-    return reader.option("pathGlobFilter", "api_responses.parquet").parquet(folder)
+    # A pattern, so that the table may be one file or a folder of part files.
+    return reader.parquet(f"{folder.rstrip('/')}/api_responses.parque[t]")
 
 
 def stored_catalogue(spark: SparkSession, t: Tables, root: str) -> Catalogue:
@@ -54,11 +55,12 @@ def _catalogue_of(spark: SparkSession, t: Tables, path: str) -> Catalogue:
 def arrivals_batch(c: Catalogue, store: V1Store, as_of, stale_s: int):
     def run(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        landed = landing.land_arrivals(batch)
+        landed = materialize(landing.land_arrivals(batch), new_run_dir(spark, f"batch-{epoch_id}"))
         stored = sinks.read_or_empty(spark, store.bronze, BRONZE_V1)
-        new = materialize(sinks.append_new(landed, stored, "ingest_id"), new_run_dir(spark, f"batch-{epoch_id}"))
-        sinks.append_rows(new, store.bronze)
-        process_bronze_batch(spark, new, c, store, as_of, stale_s)
+        sinks.append_rows(sinks.append_new(landed, stored, "ingest_id"), store.bronze)
+        # All that landed, not only what is new to bronze: a batch that failed after the line
+        # above comes again, and every later table skips the keys that it holds.
+        process_bronze_batch(spark, landed, c, store, as_of, stale_s, keep_board_if_empty=True)
     return run
 
 
@@ -80,4 +82,4 @@ def stream_arrivals(spark: SparkSession, folder: str, as_of=brd.AS_OF, stale_s:
     if not available_now:
         return query
     query.awaitTermination()
-    return spark.read.parquet(store.gold)
+    return sinks.read_or_empty(spark, store.gold, GOLD_V1)
