@@ -73,6 +73,12 @@ def poll_times(bronze: DataFrame) -> DataFrame:
                      envelope_time(F.get_json_object("payload_json", "$.datetime")).alias("poll_time"))
 
 
+def polls_at(responses: DataFrame, times: DataFrame, body: str = "body") -> DataFrame:
+    """Responses whose envelope time is one of ``times`` (column ``poll_time``)."""
+    wanted = times.select(F.col("poll_time").alias("_wanted")).distinct()
+    return responses.join(wanted, envelope_time(F.get_json_object(body, "$.datetime")) == F.col("_wanted"), "left_semi")
+
+
 def parse_polls(bronze: DataFrame) -> DataFrame:
     """One row per successful poll: poll time in UTC cut to seconds, arrival and line counts."""
     p = parsed_polls(bronze)

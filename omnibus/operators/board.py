@@ -29,20 +29,17 @@ def latest_polls(bronze: DataFrame) -> DataFrame:
     """Newest successful poll per requested stop (greatest ingest time, then smallest payload
     hash and ingest id).  Empty polls count, so they clear older arrivals.
 
-    The ranking is a partial aggregate over a small struct; only the winners' envelope
-    times are parsed.  ``poll_time`` falls back to the ingest time cut to seconds.
+    The ranking is a partial aggregate over a small struct that carries the envelope's time
+    text.  ``poll_time`` falls back to the ingest time cut to seconds.
     """
     ok = bronze.filter((F.col("api_code") == "00") & F.col("request_stop_id").isNotNull())
     key = F.struct((-F.unix_micros("ingested_at")).alias("k"), F.sha2("payload_json", 256).alias("sha"),
-                   F.col("ingest_id").alias("id"), F.col("ingested_at").alias("at"))
+                   F.col("ingest_id").alias("id"), F.col("ingested_at").alias("at"),
+                   F.get_json_object("payload_json", "$.datetime").alias("raw"))
     win = ok.groupBy("request_stop_id").agg(F.min(key).alias("b"))
-    win = win.select("request_stop_id", F.col("b.id").alias("ingest_id"), F.col("b.at").alias("ingested_at"),
-                     F.col("b.sha").alias("payload_sha"))
-    times = bronze.select("ingest_id", F.get_json_object("payload_json", "$.datetime").alias("raw"))
-    j = win.join(times, "ingest_id")
-    return j.select("request_stop_id", "ingest_id", "ingested_at",
-                    F.coalesce(envelope_time(F.col("raw")), F.date_trunc("second", "ingested_at")).alias("poll_time"),
-                    "payload_sha")
+    return win.select("request_stop_id", F.col("b.id").alias("ingest_id"), F.col("b.at").alias("ingested_at"),
+                      F.coalesce(envelope_time(F.col("b.raw")), F.date_trunc("second", F.col("b.at"))).alias("poll_time"),
+                      F.col("b.sha").alias("payload_sha"))
 
 
 def merge_latest(state: DataFrame, batch: DataFrame) -> DataFrame:
@@ -97,23 +94,22 @@ def two_slot_eta(facts: DataFrame) -> DataFrame:
     """Two soonest buses of the last poll per (stop, line, direction), with slot 1's
     destination.  Input: v4 silver rows with ``map_ok`` and a direction.
 
-    Buses are first gathered per (key, poll time) — a group bounded by one poll's
-    buses — and the newest poll per key is then kept by a partial ``max``.
+    The last poll per key is found first, so buses are gathered for that poll only: a group
+    bounded by one poll's buses.
     """
     f = facts.filter(F.col("map_ok") & F.col("direction_id").isNotNull())
     key = ["stop_id", "line_id", "direction_id"]
     bus = F.when(F.col("bus_id").isNotNull(),
                  F.struct(F.col("eta_seconds").isNull().alias("no_eta"), "eta_seconds", "bus_id", "destination"))
-    per_poll = (f.groupBy(*key, "datetime_polling")
-                 .agg(F.array_sort(F.collect_list(bus)).alias("buses")))
-    last = (per_poll.groupBy(*key)
-                    .agg(F.max(F.struct(F.col("datetime_polling").alias("t"), F.col("buses"))).alias("b")))
-    s1 = F.try_element_at(F.col("b.buses"), F.lit(1))
-    s2 = F.try_element_at(F.col("b.buses"), F.lit(2))
-    return last.select(*key, F.col("b.t").alias("last_poll"), s1["destination"].alias("destination"),
+    newest = f.groupBy(*key).agg(F.max("datetime_polling").alias("datetime_polling"))
+    last = (f.join(newest, [*key, "datetime_polling"]).groupBy(*key)
+             .agg(F.max("datetime_polling").alias("t"), F.array_sort(F.collect_list(bus)).alias("buses")))
+    s1 = F.try_element_at(F.col("buses"), F.lit(1))
+    s2 = F.try_element_at(F.col("buses"), F.lit(2))
+    return last.select(*key, F.col("t").alias("last_poll"), s1["destination"].alias("destination"),
                        s1["eta_seconds"].alias("eta_seconds_1"), s1["bus_id"].alias("bus_id_1"),
                        s2["eta_seconds"].alias("eta_seconds_2"), s2["bus_id"].alias("bus_id_2"),
-                       F.size("b.buses").cast("int").alias("n_buses"))
+                       F.size("buses").cast("int").alias("n_buses"))
 
 
 def headway_observations(facts: DataFrame, bucket_s: int = BUCKET_S) -> DataFrame:

@@ -84,7 +84,8 @@ def select_shapes(trips: DataFrame, routes: DataFrame, labels: DataFrame | None
     r = routes.select("route_id", line_label(F.col("route_short_name"), F.col("route_id")).alias("line_label"))
     if labels is not None:
         scope = labels.select(F.col("line_label").alias("_l")).distinct()
-        r = r.join(scope, (F.col("line_label") == F.col("_l")) | (F.col("route_id") == F.col("_l")), "left_semi")
+        r = (r.join(scope, F.col("line_label") == F.col("_l"), "left_semi")
+              .unionByName(r.join(scope, F.col("route_id") == F.col("_l"), "left_semi")).distinct())
     d = strip(F.col("direction_id"))
     t = trips.select("route_id", blank_to_null(F.col("shape_id")).alias("shape_id"),
                      F.when(F.coalesce(d, F.lit("")) == "", F.lit(0)).otherwise(d.try_cast("int")).alias("direction_id")) \

@@ -22,18 +22,17 @@ log = logging.getLogger(__name__)
 
 CUT = _dt.datetime(2026, 3, 27, tzinfo=_dt.timezone.utc)
 WATERMARK = _dt.datetime(2026, 3, 29, tzinfo=_dt.timezone.utc)
+ITEM_KEY = ["ingest_id", "item_pos"]
 
 
-def _bronze(spark: SparkSession, folder: str) -> DataFrame:
-    return landing.land_arrivals(Tables(spark, folder).api_responses)
+def _polls(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.arrival_polls(Tables(spark, folder).api_responses)
 
 
-def landed_bronze(t: Tables, responses: DataFrame | None = None) -> DataFrame:
-    """v1 bronze of the folder's responses (or of ``responses``), written once to the run's
-    work folder for jobs that read it more than once (in production this is the stored
-    bronze table)."""
-    source = t.api_responses if responses is None else responses
-    return t.memo("bronze", lambda: stage(landing.land_arrivals(source), "bronze_emt_raw"))
+def landed_bronze(t: Tables) -> DataFrame:
+    """The folder's landed polls, repeats included, written once to the run's work folder for
+    jobs that read them more than once (in production this is the stored bronze table)."""
+    return t.memo("bronze", lambda: stage(landing.arrival_polls(t.api_responses), "bronze_emt_raw"))
 
 
 def _resolved(bronze: DataFrame, c: Catalogue) -> DataFrame:
@@ -47,51 +46,64 @@ def ingest_arrivals(spark: SparkSession, folder: str, bronze_path: str | None =
     failed = landing.failed_arrival_calls(t.api_responses)
     for r in failed.groupBy("http_status", "api_code").count().orderBy("http_status", "api_code").collect():
         log.warning("failed arrival calls: status=%s code=%s n=%d", r.http_status, r.api_code, r["count"])
-    landed = materialize(landing.land_arrivals(t.api_responses), new_run_dir(spark, "landed_arrivals"))
-    if landed.isEmpty():
+    landed = landing.land_arrivals(t.api_responses)
+    path = bronze_path or new_run_dir(spark, "bronze_emt_raw")
+    if sinks.append_rows(landed, path) == 0:
         raise RuntimeError("no arrival call in the batch succeeded")
-    sinks.append_rows(landed, bronze_path or new_run_dir(spark, "bronze_emt_raw"))
-    return landed
+    return landed if bronze_path else spark.read.parquet(path)
 
 
 def incremental_polls(spark: SparkSession, folder: str, watermark=WATERMARK, lookback_s: int = 0) -> DataFrame:
-    return arr.incremental_polls(_bronze(spark, folder), watermark, lookback_s)
+    new = arr.incremental_polls(Tables(spark, folder).api_responses, watermark, lookback_s)
+    return landing.land_arrivals(new)
 
 
 def parse_polls(spark: SparkSession, folder: str) -> DataFrame:
-    return arr.parse_polls(_bronze(spark, folder))
+    return arr.parse_polls(_polls(spark, folder)).dropDuplicates(["ingest_id"])
 
 
 def flatten_arrivals(spark: SparkSession, folder: str) -> DataFrame:
-    return arr.flatten_arrivals(arr.poll_items(_bronze(spark, folder)))
+    return arr.flatten_arrivals(arr.poll_items(_polls(spark, folder))).dropDuplicates(ITEM_KEY)
 
 
 def resolve_line_ids(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return arr.resolve_line_ids(_resolved(landing.land_arrivals(t.api_responses), build_catalogue(t)))
+    return arr.resolve_line_ids(_resolved(landing.arrival_polls(t.api_responses), build_catalogue(t))) \
+              .dropDuplicates(ITEM_KEY)
 
 
 def arrival_observations(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    resolved = _resolved(landing.land_arrivals(t.api_responses), build_catalogue(t))
+    return observations_of(t, build_catalogue(t))
+
+
+def observations_of(t: Tables, c: Catalogue) -> DataFrame:
+    """v1 silver observations of the folder's responses; repeats fall together by row key."""
+    resolved = _resolved(landing.arrival_polls(t.api_responses), c)
     return arr.dedupe_observations(arr.observation_candidates(resolved))
 
 
 def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     bronze = landed_bronze(t)
-    return arr.quarantine_rejects(bronze, _resolved(bronze, build_catalogue(t)))
+    return arr.quarantine_rejects(bronze, _resolved(bronze, build_catalogue(t))).dropDuplicates(ITEM_KEY)
 
 
 def latest_polls(spark: SparkSession, folder: str) -> DataFrame:
-    return brd.latest_polls(_bronze(spark, folder)).drop("payload_sha")
+    return brd.latest_polls(_polls(spark, folder)).drop("payload_sha")
 
 
 def best_arrival(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    bronze = landed_bronze(t)
-    obs = arr.dedupe_observations(arr.observation_candidates(_resolved(bronze, build_catalogue(t))))
-    return brd.best_arrival(obs, brd.latest_polls(bronze))
+    return _latest_and_best(t, build_catalogue(t))[1]
+
+
+def _latest_and_best(t: Tables, c: Catalogue) -> tuple[DataFrame, DataFrame]:
+    """Latest poll per stop and its soonest buses.  Only polls made at the second of some
+    stop's latest poll can hold such a bus, so no other response is parsed into buses."""
+    latest = stage(brd.latest_polls(landing.arrival_polls(t.api_responses)), "latest_polls")
+    polls = landing.arrival_polls(arr.polls_at(t.api_responses, latest))
+    return latest, brd.best_arrival(arr.dedupe_observations(arr.observation_candidates(_resolved(polls, c))), latest)
 
 
 def append_new(spark: SparkSession, folder: str, cut=CUT, target_path: str | None = None) -> DataFrame:
@@ -156,10 +168,8 @@ def process_bronze_batch(spark: SparkSession, new_bronze: DataFrame, c: Catalogu
     q_new = _anti_quarantine(rejects, q_old)
     n_rej = sinks.append_rows(q_new, store.quarantine)
 
-    state = sinks.read_or_empty(spark, store.latest, LATEST_SCHEMA)
-    latest = materialize(brd.merge_latest(state, brd.latest_polls(new_bronze)), new_run_dir(spark, "latest"))
-    sinks.overwrite_snapshot(latest, store.latest, allow_empty=True)
-    latest = spark.read.parquet(store.latest)
+    state = sinks.read_snapshot(spark, store.latest, LATEST_SCHEMA)
+    latest = sinks.overwrite_snapshot(brd.merge_latest(state, brd.latest_polls(new_bronze)), store.latest, allow_empty=True)
 
     # Silver comes last: its newest poll is where the next run goes on, so a run that fails
     # before this line is repeated in full.
@@ -209,7 +219,7 @@ def layer_counts(spark: SparkSession, store: V1Store) -> dict:
         ("bronze", "rows"): sinks.read_or_empty(spark, store.bronze, BRONZE_V1).count(),
         ("silver", "rows"): silver.count(),
         ("silver", "duplicate_rk_groups"): silver.groupBy("_rk").count().filter("count > 1").count(),
-        ("gold", "rows"): sinks.read_or_empty(spark, store.gold, GOLD_V1).count(),
+        ("gold", "rows"): sinks.read_snapshot(spark, store.gold, GOLD_V1).count(),
     }
     for r in q.groupBy("reason").count().collect():
         counts[("quarantine", r.reason)] = r["count"]
@@ -250,7 +260,5 @@ def layer_audit(spark: SparkSession, folder: str, as_of=brd.AS_OF, stale_s: int
 def v1_board(t: Tables, c: Catalogue | None = None, as_of=brd.AS_OF, stale_s: int = brd.STALE_S) -> DataFrame:
     """The v1 board computed from the folder's responses without writing tables."""
     c = c or build_catalogue(t)
-    bronze = landed_bronze(t)
-    obs = arr.dedupe_observations(arr.observation_candidates(_resolved(bronze, c)))
-    latest = brd.latest_polls(bronze)
-    return brd.eta_board(c.stop_lines, c.lines, latest, brd.best_arrival(obs, latest), as_of, stale_s)
+    latest, best = _latest_and_best(t, c)
+    return brd.eta_board(c.stop_lines, c.lines, latest, best, as_of, stale_s)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from omnibus.functions.geo import CENTRE_LAT, CENTRE_LON, SCOPE_RADIUS_M
 from omnibus.operators import catalogue as cat
 from omnibus.operators.arrivals import parsed_polls, poll_times
-from omnibus.sources.landing import land_arrivals
+from omnibus.sources.landing import arrival_polls
 from omnibus.sources.gtfs import read_gtfs
 from omnibus.sources.sinks import overwrite_snapshot, write_text_lines
 from omnibus.sources.tables import Tables
@@ -114,13 +114,13 @@ def enrich_stops(spark: SparkSession, folder: str) -> DataFrame:
 
 def day_types(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return cat.day_types(poll_times(land_arrivals(t.api_responses)), t.api_responses)
+    return cat.day_types(poll_times(arrival_polls(t.api_responses)).dropDuplicates(["ingest_id"]), t.api_responses)
 
 
 def line_colors(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     c = build_catalogue(t)
-    return cat.line_colors(parsed_polls(land_arrivals(t.api_responses)), c.lines)
+    return cat.line_colors(parsed_polls(arrival_polls(t.api_responses)), c.lines)
 
 
 def catalogue_load(spark: SparkSession, folder: str, load_date=cat.LOAD_DATE, centre=(CENTRE_LAT, CENTRE_LON),

@@ -1,5 +1,5 @@
 -- with: seed_served_stops, stops_dim, day_types, ingest_arrivals
--- v4 poll facts: a row per observed bus of a seeded stop, or one empty row per poll and seeded line and direction
+-- v4 poll facts: a row per observed bus of a seeded line or of an unknown label, or one empty row per poll and seeded line and direction
 -- without a bus; unresolved labels are kept with map_ok false.
 WITH r AS (
     SELECT DISTINCT ON (ingest_id) * FROM api_responses WHERE resource_kind = 'arrives'
@@ -134,7 +134,6 @@ WITH r AS (
 ), bus AS (
     SELECT i.*, sd.stop_id IS NOT NULL AS in_sd, sl.stop_id IS NOT NULL AS in_sl
     FROM items_all i
-    JOIN seeded_stops ss ON ss.stop_id = i.request_key
     LEFT JOIN seed_served_stops sd
       ON sd.stop_id = i.request_key AND sd.line_id = i.line_id AND sd.direction_id = i.direction_id
     LEFT JOIN seed_lines sl ON sl.stop_id = i.request_key AND sl.line_id = i.line_id

@@ -14,10 +14,10 @@ from omnibus.operators import arrivals as arr
 from omnibus.operators import board as brd
 from omnibus.operators import catalogue as cat
 from omnibus.operators import facts as fct
-from omnibus.plans.arrivals import landed_bronze
+from omnibus.plans.arrivals import ITEM_KEY, landed_bronze
 from omnibus.plans.catalogue import build_catalogue
 from omnibus.schemas import ALERT_COLUMNS, GOLD_V4, GOLD_V4_KEY
-from omnibus.session import materialize, new_run_dir, stage
+from omnibus.session import new_run_dir, stage
 from omnibus.sources import landing, sinks
 from omnibus.sources.tables import Tables
 
@@ -53,9 +53,9 @@ def _items_with_direction(t: Tables, bronze: DataFrame):
 
 def resolve_direction(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    _, items = _items_with_direction(t, landing.land_arrivals(t.api_responses))
+    _, items = _items_with_direction(t, landing.arrival_polls(t.api_responses))
     return items.filter(F.col("line_id").isNotNull()).select(
-        "ingest_id", "item_pos", "line_id", "destination", "direction_id", "match")
+        "ingest_id", "item_pos", "line_id", "destination", "direction_id", "match").dropDuplicates(ITEM_KEY)
 
 
 def _seed(t: Tables, all_stops: bool = False) -> DataFrame:
@@ -157,6 +157,21 @@ def v4_board(spark: SparkSession, t: Tables, as_of=brd.AS_OF, stale_s: int = brd
     return alr.alert_columns(arrival_board(spark, t, poll_facts_of(t), as_of, stale_s), active)
 
 
+def seeded_line_alerts(t: Tables, as_of=brd.AS_OF) -> DataFrame:
+    """The alert columns of every seeded line at ``as_of``, without reading any poll."""
+    lines = _seed(t).select("line_id", "line_label", F.lit(False).alias("alert_active"),
+                            *[F.lit(None).cast("string").alias(c) for c in ALERT_COLUMNS[1:]])
+    return alr.alert_columns(lines, alr.apply_alerts(alr.current_alerts(t.api_responses, t.gtfs_routes), as_of))
+
+
+def seeded_line_frequency(spark: SparkSession, t: Tables, as_of=brd.AS_OF) -> DataFrame:
+    """Observed frequency of every seeded line and the day type of ``as_of``."""
+    seed = _seed(t)
+    freq = brd.observed_headway(poll_facts_of(t), seed)
+    return (seed.select("line_id", "line_label").join(freq, "line_id", "left")
+                .crossJoin(F.broadcast(as_of_day_type(spark, _calendar(t), as_of))))
+
+
 ARRIVAL_COLUMNS = [c for c in GOLD_V4.fieldNames() if c not in GOLD_V4_KEY and c not in ALERT_COLUMNS]
 
 
@@ -173,12 +188,10 @@ def gold_board_v4(spark: SparkSession, folder: str, as_of=brd.AS_OF, stale_s: in
     columns of the lines set from the alerts active at ``as_of``."""
     t = Tables(spark, folder)
     path = gold_path or new_run_dir(spark, "gold_v4")
-    gold = sinks.read_or_empty(spark, path, GOLD_V4)
+    gold = sinks.read_snapshot(spark, path, GOLD_V4)
     arrivals = arrival_board(spark, t, poll_facts_of(t), as_of, stale_s)
-    merged = materialize(merge_arrivals(gold, arrivals), new_run_dir(spark, "gold_v4_arrivals"))
     active = alr.apply_alerts(alr.current_alerts(t.api_responses, t.gtfs_routes), as_of)
-    board = alr.alert_columns(merged, active)
-    return sinks.overwrite_snapshot(board, path)
+    return sinks.overwrite_snapshot(alr.alert_columns(merge_arrivals(gold, arrivals), active), path)
 
 
 def merge_columns(spark: SparkSession, folder: str, target_as_of=MERGE_TARGET_AS_OF, as_of=ALERTS_AS_OF,
@@ -190,10 +203,8 @@ def merge_columns(spark: SparkSession, folder: str, target_as_of=MERGE_TARGET_AS
     facts = poll_facts_of(t)
     target = arrival_board(spark, t, facts, target_as_of)
     active_then = alr.apply_alerts(alr.current_alerts(t.api_responses, t.gtfs_routes), target_as_of)
-    sinks.overwrite_snapshot(alr.alert_columns(target, active_then), path)
-    stored = spark.read.parquet(path)
-    after_arrivals = materialize(merge_arrivals(stored, arrival_board(spark, t, facts, as_of)),
-                                 new_run_dir(spark, "gold_v4_step"))
+    stored = sinks.overwrite_snapshot(alr.alert_columns(target, active_then), path)
+    after_arrivals = merge_arrivals(stored, arrival_board(spark, t, facts, as_of))
     active = alr.apply_alerts(alr.current_alerts(t.api_responses, t.gtfs_routes), as_of)
     board = sinks.overwrite_snapshot(alr.alert_columns(after_arrivals, active), path)
     return board.select("stop_id", "line_id", "direction_id", "eta_seconds_1", "eta_seconds_2", "updated_at",

@@ -28,9 +28,9 @@ def _with_envelope_code(df: DataFrame, body: str) -> DataFrame:
 
 def classify_arrival_calls(responses: DataFrame) -> DataFrame:
     """Arrival responses with ``failed``: a call fails on a non-200 status, or when its body
-    is valid JSON whose code is not ``'00'``.  Bodies that are not JSON are not failures."""
-    arr = distinct_responses(responses.filter(F.col("resource_kind") == "arrives"))
-    arr = _with_envelope_code(arr, "body")
+    is valid JSON whose code is not ``'00'``.  Bodies that are not JSON are not failures.
+    Repeated responses are kept."""
+    arr = _with_envelope_code(responses.filter(F.col("resource_kind") == "arrives"), "body")
     failed = (F.col("http_status") != 200) | F.col("_not_ok")
     return arr.withColumn("failed", failed)
 
@@ -47,16 +47,26 @@ def _bronze_v1(classified: DataFrame) -> DataFrame:
     )
 
 
+def arrival_polls(responses: DataFrame) -> DataFrame:
+    """The rows of :func:`land_arrivals` with repeated responses still in them.
+
+    Jobs that keep only small parsed values read these and drop the repeats at the end, or
+    not at all where they aggregate by key, so that no response body is shuffled.
+    """
+    return _bronze_v1(classify_arrival_calls(responses).filter(~F.col("failed")).drop("_not_ok"))
+
+
 def land_arrivals(responses: DataFrame) -> DataFrame:
     """v1 bronze: every arrival call that did not fail, including empty arrival lists and
     bodies that are not JSON (those are left for quarantine)."""
-    return _bronze_v1(classify_arrival_calls(responses).filter(~F.col("failed")).drop("_not_ok"))
+    return distinct_responses(arrival_polls(responses))
 
 
 def failed_arrival_calls(responses: DataFrame) -> DataFrame:
     """The failed arrival calls with their status and code, for the landing report."""
-    return (classify_arrival_calls(responses).filter(F.col("failed"))
-            .select("ingest_id", "ingested_at", "resource_key", "http_status", F.col("_code").alias("api_code")))
+    return distinct_responses(
+        classify_arrival_calls(responses).filter(F.col("failed"))
+        .select("ingest_id", "ingested_at", "resource_key", "http_status", F.col("_code").alias("api_code")))
 
 
 def land_raw(responses: DataFrame, timezone_note: str = TIMEZONE_NOTE) -> DataFrame:

@@ -2,7 +2,7 @@
 merges and whole snapshots.
 
 Parquet has no MERGE or DELETE, so changes are computed as DataFrames and written as
-a new version of a table; a path being read is never overwritten.
+a new version of a table; no stored file is ever changed or removed.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import logging
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from omnibus.schemas import TABLES
@@ -46,20 +46,47 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def read_snapshot(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The last committed version of a table kept by :func:`overwrite_snapshot`.
+
+    Before the first one, plain files at ``path`` (an empty table made by
+    :func:`create_tables`), else an empty table of ``schema``, else None.
+    """
+    path = path.rstrip("/")
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    last = _last_commit(spark, path)
+    if last:
+        return reader.parquet(f"{path}/versions/{last.version}")
+    if table_exists(spark, path):
+        return reader.parquet(path)
+    return None if schema is None else spark.createDataFrame([], schema)
+
+
+def _last_commit(spark: SparkSession, path: str):
+    commits = f"{path}/commits"
+    if not table_exists(spark, commits):
+        return None
+    return spark.read.parquet(commits).agg(F.max(F.struct("n", "version")).alias("c")).select("c.*").first()
+
+
 def overwrite_snapshot(df: DataFrame, path: str, allow_empty: bool = False) -> DataFrame:
-    """Write ``df`` as the whole content of ``path`` and return the stored rows.
+    """Make ``df`` the whole content of the table at ``path`` and return the stored rows.
 
-    The rows are staged in a sibling folder first; an empty result is refused unless
-    ``allow_empty``, so a failed upstream step never blanks a serving table.
+    Each call writes a new folder and then commits it with one small file, so a write that
+    fails leaves the former version as it was, and ``df`` may read the table it replaces.
+    An empty result is refused unless ``allow_empty``: a failed upstream step never blanks a
+    serving table.  Former versions stay until a retention job outside this library drops them.
     """
-    spark = df.sparkSession
-    staged = f"{path.rstrip('/')}.__staged-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(staged)
-    stored = spark.read.parquet(staged)
+    spark, path, version = df.sparkSession, path.rstrip("/"), uuid.uuid4().hex
+    df.write.mode("errorifexists").parquet(f"{path}/versions/{version}")
+    stored = spark.read.parquet(f"{path}/versions/{version}")
     if not allow_empty and stored.isEmpty():
         raise ValueError(f"refusing to overwrite {path} with an empty result")
-    stored.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    last = _last_commit(spark, path)
+    commit = spark.range(0, 1, 1, 1).select(F.lit(last.n + 1 if last else 1).cast("bigint").alias("n"),
+                                            F.lit(version).alias("version"))
+    commit.write.mode("append").parquet(f"{path}/commits")
+    return stored
 
 
 def append_new(batch: DataFrame, target: DataFrame, key: list[str] | str) -> DataFrame:
@@ -74,18 +101,14 @@ def append_new(batch: DataFrame, target: DataFrame, key: list[str] | str) -> Dat
 def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
     """Append ``df`` to the Parquet table at ``path``; returns the number of rows written.
 
-    ``df`` must not read ``path`` lazily: it is staged first, counted, then appended.
+    ``df`` may read the table: its files are listed before the new ones appear.
     """
-    spark = df.sparkSession
-    staged = f"{path.rstrip('/')}.__append-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(staged)
-    rows = spark.read.parquet(staged)
-    n = rows.count()
-    if n:
-        w = rows.write.mode("append")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(path)
+    written = Observation()
+    w = df.observe(written, F.count(F.lit(1)).alias("n")).write.mode("append")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(path)
+    n = written.get.get("n", 0)
     log.info("appended %d rows to %s", n, path)
     return n
 

@@ -36,17 +36,15 @@ def alerts_batch(routes: DataFrame, store: AlertStore, as_of):
         newest = alr.alert_feeds(batch).agg(alr.newest_feed().alias("f")).select("f.*").first()
         if newest.snapshot_at is None:
             return
-        held = sinks.read_or_empty(spark, store.snapshot, SNAPSHOT).agg(alr.newest_feed().alias("f")).select("f.*").first()
+        held = sinks.read_snapshot(spark, store.snapshot, SNAPSHOT).agg(alr.newest_feed().alias("f")).select("f.*").first()
         if held.snapshot_at is not None and tuple(newest) < tuple(held):
             return
-        current = materialize(alr.current_alerts(batch, routes), new_run_dir(spark, f"alerts-{epoch_id}"))
-        sinks.overwrite_snapshot(current, store.alerts, allow_empty=True)
+        # The snapshot's time is committed last: a batch that fails before that comes again in full.
+        current = sinks.overwrite_snapshot(alr.current_alerts(batch, routes), store.alerts, allow_empty=True)
+        board = sinks.read_snapshot(spark, store.board)
+        if board is not None:
+            sinks.overwrite_snapshot(alr.alert_columns(board, alr.apply_alerts(current, as_of)), store.board)
         sinks.overwrite_snapshot(spark.createDataFrame([tuple(newest)], SNAPSHOT), store.snapshot)
-        if sinks.table_exists(spark, store.board):
-            active = alr.apply_alerts(spark.read.parquet(store.alerts), as_of)
-            board = materialize(alr.alert_columns(spark.read.parquet(store.board), active),
-                                new_run_dir(spark, f"board-{epoch_id}"))
-            sinks.overwrite_snapshot(board, store.board)
     return run
 
 
@@ -67,6 +65,6 @@ def stream_alerts(spark: SparkSession, folder: str, as_of=AS_OF, root: str | Non
     if not available_now:
         return query
     query.awaitTermination()
-    alerts = sinks.read_or_empty(spark, store.alerts, SILVER_ALERTS)
+    alerts = sinks.read_snapshot(spark, store.alerts, SILVER_ALERTS)
     return alr.apply_alerts(alerts, as_of).select("line_id", "alert_id", "alert_header", "alert_cause",
                                                   "alert_effect", "alert_url")

@@ -82,4 +82,4 @@ def stream_arrivals(spark: SparkSession, folder: str, as_of=brd.AS_OF, stale_s:
     if not available_now:
         return query
     query.awaitTermination()
-    return sinks.read_or_empty(spark, store.gold, GOLD_V1)
+    return sinks.read_snapshot(spark, store.gold, GOLD_V1)

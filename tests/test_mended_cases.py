@@ -14,6 +14,7 @@ from omnibus.plans import arrivals as batch_jobs
 from omnibus.plans import v4
 from omnibus.session import use_utc
 from omnibus.sources.redact import redact_payloads
+from omnibus.sources.sinks import read_snapshot
 from omnibus.streaming import alerts as alert_stream
 from omnibus.streaming import arrivals as arrival_stream
 from tests.helpers import rows_of
@@ -111,4 +112,5 @@ def test_failed_batch_loses_nothing(spark, sf0001, many_files, tmp_path, monkeyp
 
 def test_alert_stream_equals_snapshot(spark, sf0001, many_files, tmp_path):
     alert_stream.stream_alerts(spark, many_files, root=str(tmp_path))
-    assert rows_of(spark.read.parquet(f"{tmp_path}/silver_alerts")) == rows_of(v4.silver_alerts_v4(spark, sf0001), spark.read.parquet(f"{tmp_path}/silver_alerts").columns)
+    stored = read_snapshot(spark, f"{tmp_path}/silver_alerts")
+    assert rows_of(stored) == rows_of(v4.silver_alerts_v4(spark, sf0001), stored.columns)

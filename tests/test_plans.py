@@ -18,8 +18,6 @@ JOBS = {
     "feed_health": quality.feed_health,
     "redact_payloads": redact.redact_payloads,
 }
-# Substring matches of short texts against the distinct catalogue names.
-CONTAINS_JOINS = {"search_stops", "match_stop_mentions"}
 
 
 def plan_of(df) -> str:
@@ -30,13 +28,29 @@ def plan_of(df) -> str:
 def test_plan_shape(spark, sf0001, name):
     plan = plan_of(JOBS[name](spark, sf0001))
     assert "CartesianProduct" not in plan
-    if name not in CONTAINS_JOINS:
-        assert "BroadcastNestedLoopJoin" not in plan
+    assert "BroadcastNestedLoopJoin" not in plan
     if name != "redact_payloads":
         assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
 
+def details_of(df) -> str:
+    """The whole plan, with the columns and filters of each step on lines of their own."""
+    mode = df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    return df._jdf.queryExecution().explainString(mode)
+
+
 def test_response_filters_reach_the_scan(spark, sf0001):
-    plan = plan_of(arrivals.parse_polls(spark, sf0001))
-    assert "PushedFilters: [IsNotNull(resource_kind), EqualTo(resource_kind,arrives)]" in plan
-    assert "from_json" in plan and plan.count("from_json(") == 1
+    plan = details_of(arrivals.parse_polls(spark, sf0001))
+    assert "EqualTo(resource_kind,arrives)" in plan
+    assert plan_of(arrivals.parse_polls(spark, sf0001)).count("from_json(") == 1
+
+
+def test_response_bodies_stay_out_of_shuffles(spark, sf0001):
+    for job in (arrivals.arrival_observations, arrivals.parse_polls, arrivals.flatten_arrivals):
+        steps = details_of(job(spark, sf0001)).split("\n\n")
+        exchanged = [s for s in steps if ") Exchange" in s.split("\n")[0]]
+        assert exchanged and not any("body#" in s or "payload_json#" in s for s in exchanged)
+
+
+def test_watermark_reaches_the_scan(spark, sf0001):
+    assert "GreaterThan(ingested_at" in details_of(arrivals.incremental_polls(spark, sf0001))

@@ -1,5 +1,7 @@
 """Table sinks: idempotent append, replace by key and column merges."""
 
+import pytest
+
 from omnibus.sources import sinks
 
 BOARD = "k string, eta int, alert_active boolean, alert_header string"
@@ -45,3 +47,22 @@ def test_create_tables_is_repeatable(spark, tmp_path):
     assert first == again and set(first) == set(TABLES["v4"])
     gold = spark.read.parquet(first["gold_emt_stop_line"])
     assert gold.count() == 0 and len(gold.columns) == 29
+
+
+def test_failed_snapshot_keeps_the_former_one(spark, tmp_path):
+    path = str(tmp_path / "board")
+    assert sinks.read_snapshot(spark, path) is None
+    sinks.overwrite_snapshot(spark.range(3), path)
+    broken = spark.range(2).selectExpr("id / 0 as id") if spark.conf.get("spark.sql.ansi.enabled") == "true" else None
+    for df in filter(None, [broken, spark.range(0)]):
+        with pytest.raises(Exception):
+            sinks.overwrite_snapshot(df, path)
+    assert sinks.read_snapshot(spark, path).count() == 3
+    doubled = sinks.read_snapshot(spark, path).unionAll(spark.range(3))           # reads the table that it replaces
+    assert sinks.overwrite_snapshot(doubled, path).count() == sinks.read_snapshot(spark, path).count() == 6
+
+
+def test_append_counts_rows(spark, tmp_path):
+    path = str(tmp_path / "log")
+    assert [sinks.append_rows(df, path) for df in (spark.range(5), spark.range(0))] == [5, 0]
+    assert sinks.append_rows(spark.read.parquet(path), path) == 5 and spark.read.parquet(path).count() == 10
