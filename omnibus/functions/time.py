@@ -39,3 +39,14 @@ def local_date(ts: Column, tz: str = LOCAL_TZ) -> Column:
 
 def micros(ts: Column) -> Column:
     return F.unix_micros(ts)
+
+
+def local_midnight(day: Column, tz: str = LOCAL_TZ) -> Column:
+    """The instant at which a calendar date begins in ``tz``."""
+    return F.to_utc_timestamp(day.cast("timestamp"), tz)
+
+
+def local_minutes(day: Column, tz: str = LOCAL_TZ) -> Column:
+    """How many minutes the clock passes on a date: 1,440 but for the two clock changes."""
+    seconds = F.unix_seconds(local_midnight(F.date_add(day, 1), tz)) - F.unix_seconds(local_midnight(day, tz))
+    return (seconds / 60).cast("bigint")

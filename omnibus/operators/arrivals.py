@@ -65,11 +65,11 @@ def parsed_polls(bronze: DataFrame) -> DataFrame:
               .withColumn("poll_time", envelope_time(F.col("raw_datetime"))))
 
 
-def poll_times(bronze: DataFrame) -> DataFrame:
-    """Successful polls with their envelope time only.  The time is read with a
+def poll_times(bronze: DataFrame, *more: str) -> DataFrame:
+    """Successful polls with their envelope time only (and the columns named in ``more``).  The time is read with a
     streaming path lookup that stops at the field, without parsing the arrivals."""
     ok = bronze.filter(F.col("api_code") == "00")
-    return ok.select("ingest_id", "request_key", "request_stop_id", "ingested_at",
+    return ok.select("ingest_id", "request_key", "request_stop_id", "ingested_at", *more,
                      envelope_time(F.get_json_object("payload_json", "$.datetime")).alias("poll_time"))
 
 

@@ -271,3 +271,59 @@ def line_colors(parsed: DataFrame, lines: DataFrame) -> DataFrame:
     return (lines.select("line_label").distinct().join(best, "line_label", "left")
                  .select("line_label", F.coalesce("seen", F.lit(UNKNOWN_COLOUR)).alias("color"),
                          F.col("seen").isNotNull().alias("observed")))
+
+
+def reconcile_served_stops(stop_lines: DataFrame, lists: DataFrame, routes: DataFrame, stops: DataFrame) -> DataFrame:
+    """Which of the timetable (``stop_lines``) and the operator's newest stop lists (``lists``)
+    says that a line serves a stop in a direction, and whether line and stop are in the GTFS tables."""
+    operator = lists.filter(F.col("path").isin(1, 2)).select(
+        stop_int(F.col("stop_id")).alias("stop_id"), "line_id", (F.col("path") - 1).alias("direction_id"), F.lit(False).alias("_gtfs"))
+    key = ["stop_id", "line_id", "direction_id"]
+    both = (stop_lines.select(*key, F.lit(True).alias("_gtfs")).unionByName(operator.filter(F.col("stop_id").isNotNull()))
+                      .groupBy(*key).agg(F.bool_or("_gtfs").alias("_g"), F.bool_and("_gtfs").alias("_only")))
+    lines = routes.select(F.col("route_id").alias("line_id"), F.lit(True).alias("_line")).distinct()
+    known = stops.select("stop_id", F.lit(True).alias("_stop")).distinct()
+    served = F.when(~F.col("_g"), "operator").when(F.col("_only"), "gtfs").otherwise("both")
+    return both.join(lines, "line_id", "left").join(known, "stop_id", "left").select(
+        "stop_id", "line_id", F.col("direction_id").cast("int").alias("direction_id"), served.alias("served_in"),
+        F.col("_line").isNotNull().alias("line_known"), F.col("_stop").isNotNull().alias("stop_known"))
+
+
+WEEKDAYS = ["monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday"]
+
+
+def _gtfs_date(name: str) -> Column:
+    text = strip(F.col(name))
+    return F.when(text.rlike("^[0-9]{8}$"), F.try_to_date(text, "yyyyMMdd"))
+
+
+def calendar_load(calendar: DataFrame, calendar_dates: DataFrame, trips: DataFrame, operator_days: DataFrame) -> DataFrame:
+    """Day type and planned trips of every date with service or an entry in the operator's calendar.
+
+    The operator's day type comes first, then what most running services count as by the days
+    of their week (ties: LA, SA, FE), then the date's own weekday.
+    """
+    runs = [strip(F.col(d)) == "1" for d in WEEKDAYS]
+    kind = F.when(F.array_contains(F.array(*runs[:5]), True), "LA").when(runs[5], "SA").when(runs[6], "FE")
+    weeks = (calendar.select("service_id", _gtfs_date("start_date").alias("a"), _gtfs_date("end_date").alias("b"),
+                             kind.alias("kind"), F.array(*runs).alias("runs"))
+                     .filter(F.col("a").isNotNull() & F.col("b").isNotNull()).distinct())
+    planned = (weeks.filter("a <= b").select("service_id", "runs", F.explode(F.sequence("a", "b")).alias("service_date"))
+                    .filter(F.get("runs", F.weekday("service_date"))).select("service_id", "service_date"))
+    changes = calendar_dates.select("service_id", _gtfs_date("date").alias("service_date"), strip(F.col("exception_type")).alias("x"))
+    running = (planned.union(changes.filter("x = '1' and service_date is not null").drop("x")).distinct()
+                      .join(changes.filter("x = '2'"), ["service_id", "service_date"], "left_anti"))
+
+    per_service = trips.groupBy("service_id").agg(F.count_distinct("trip_id").alias("n"))
+    votes = [F.count_if(F.col("kind") == k) for k in ("LA", "SA", "FE")]
+    dates = (running.join(per_service, "service_id", "left").join(weeks.select("service_id", "kind"), "service_id", "left")
+                    .groupBy("service_date").agg(F.count("*").alias("n_services"), F.coalesce(F.sum("n"), F.lit(0)).alias("n_trips"),
+                                                 *[v.alias(k) for v, k in zip(votes, ("LA", "SA", "FE"))]))
+    most = F.greatest("LA", "SA", "FE")
+    voted = F.when(most > 0, F.when(F.col("LA") == most, "LA").when(F.col("SA") == most, "SA").otherwise("FE"))
+    own = operator_days.select(F.col("cal_date").alias("service_date"), F.col("cal_day_type").alias("_own"))
+    j = dates.withColumn("_voted", voted).join(own, "service_date", "full_outer")
+    return j.select("service_date", F.coalesce("_own", "_voted", weekday_rule(F.col("service_date"))).alias("day_type"),
+                    F.when(F.col("_own").isNotNull(), "calendar").when(F.col("_voted").isNotNull(), "gtfs")
+                     .otherwise("fallback").alias("day_source"),
+                    F.coalesce("n_services", F.lit(0)).alias("n_services"), F.coalesce("n_trips", F.lit(0)).alias("n_trips"))

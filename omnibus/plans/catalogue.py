@@ -146,6 +146,20 @@ def catalogue_load(spark: SparkSession, folder: str, load_date=cat.LOAD_DATE, ce
                       F.coalesce("in_scope_line", F.lit(False)).alias("in_scope_line")))
 
 
+def reconcile_served_stops(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the timetable and the operator's stop lists disagree on which line serves which stop."""
+    t = Tables(spark, folder)
+    c = build_catalogue(t)
+    return cat.reconcile_served_stops(c.stop_lines, cat.line_stop_lists(t.api_responses), t.gtfs_routes, c.stops)
+
+
+def calendar_load(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Daily calendar load: stores the day types and planned trips whole, replacing the calendar before."""
+    t = Tables(spark, folder)
+    days = cat.calendar_load(t.gtfs_calendar, t.gtfs_calendar_dates, t.gtfs_trips, cat.calendar_days(t.api_responses))
+    return overwrite_snapshot(days, out_path or new_run_dir(spark, "calendar"), allow_empty=True)
+
+
 def _exists(spark: SparkSession, folder: str, name: str) -> bool:
     try:
         spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
