@@ -36,15 +36,20 @@ def is_json(text) -> Column:
 
 
 def envelope_head(text) -> Column:
-    """``struct(valid, code, description, not_ok)`` of a JSON body from a single parse;
-    ``not_ok`` marks valid JSON whose code is not ``'00'``.
+    """``struct(valid, code, description, not_ok)`` of a JSON body; ``not_ok`` marks valid JSON
+    whose code is not ``'00'``."""
+    return envelope_heads(text)[0]
 
-    The parsed value is bound once (as the element of a one-item array) so that filters
-    pushed below the projection, and the projection itself, share one parse each.
+
+def envelope_heads(text) -> Column:
+    """The :func:`envelope_head` of a body as a one-item array, from a single parse.
+
+    Exploded, it is read once however many later filters and columns use it; a filter on a
+    plain column would be pushed below the projection with the parse copied into it.
     """
     def field(v: Column, name: str) -> Column:
         return F.when(_holds_one(v), F.try_variant_get(v, f"$[0].{name}", "string"))
 
     return F.transform(F.array(one_value(text)), lambda v: F.named_struct(
         F.lit("valid"), _holds_one(v), F.lit("code"), field(v, "code"), F.lit("description"), field(v, "description"),
-        F.lit("not_ok"), _holds_one(v) & ~field(v, "code").eqNullSafe("00")))[0]
+        F.lit("not_ok"), _holds_one(v) & ~field(v, "code").eqNullSafe("00")))

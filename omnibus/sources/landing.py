@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from omnibus.functions.ids import stop_int
-from omnibus.functions.json import envelope_head
+from omnibus.functions.json import envelope_heads
 
 TIMEZONE_NOTE = "Europe/Madrid"
 
@@ -17,12 +17,9 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
 
 
 def _with_envelope_code(df: DataFrame, body: str) -> DataFrame:
-    head = envelope_head(body)
-    return (df.withColumn("_h", head)
-              .withColumn("_valid", F.col("_h.valid"))
-              .withColumn("_code", F.col("_h.code"))
-              .withColumn("_desc", F.col("_h.description"))
-              .withColumn("_not_ok", F.col("_h.not_ok"))
+    # Outer, as Spark filters the input of a plain explode and would parse the body for that too.
+    return (df.select("*", F.explode_outer(envelope_heads(body)).alias("_h"))
+              .select("*", F.col("_h.code").alias("_code"), F.col("_h.description").alias("_desc"), F.col("_h.not_ok").alias("_not_ok"))
               .drop("_h"))
 
 
