@@ -144,7 +144,11 @@ def observed_headway(facts: DataFrame, lines: DataFrame, min_samples: int = MIN_
 
     ``lines`` lists the lines to report (one row each; sizes are 0 without observations).
     """
-    obs = headway_observations(facts, bucket_s)
+    return measured_headway(headway_observations(facts, bucket_s), lines, min_samples, chunk_s)
+
+
+def measured_headway(obs: DataFrame, lines: DataFrame, min_samples: int = MIN_SAMPLES, chunk_s: int = 3600) -> DataFrame:
+    """The result of :func:`observed_headway` from the rows of :func:`headway_observations`."""
     gaps = successive_gaps(obs, ["line_id", "window"], "t", chunk_s)
     med = exact_median(gaps, ["line_id", "window"]).select("line_id", "window", F.col("median").alias("freq_s"))
     return _headway_table(obs, lines, med, min_samples)

@@ -9,6 +9,7 @@ from omnibus.plans.v4 import arrival_board, poll_facts_of
 from omnibus.sources.tables import Tables
 from omnibus.streaming import alerts as alert_stream
 from omnibus.streaming import arrivals as arrival_stream
+from omnibus.streaming import live_board
 
 
 def stream_arrivals(spark: SparkSession, folder: str, as_of=brd.AS_OF, stale_s: int = brd.STALE_S) -> DataFrame:
@@ -20,3 +21,7 @@ def stream_alerts(spark: SparkSession, folder: str, as_of=alert_stream.AS_OF) ->
     t = Tables(spark, folder)
     board = arrival_board(spark, t, poll_facts_of(t), as_of)
     return alert_stream.stream_alerts(spark, folder, as_of, board=board)
+
+
+def live_board_v4(spark: SparkSession, folder: str, as_of=brd.AS_OF, stale_s: int = brd.STALE_S) -> DataFrame:
+    return live_board.stream_board(spark, folder, as_of, stale_s)

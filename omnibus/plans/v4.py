@@ -58,7 +58,7 @@ def resolve_direction(spark: SparkSession, folder: str) -> DataFrame:
         "ingest_id", "item_pos", "line_id", "destination", "direction_id", "match").dropDuplicates(ITEM_KEY)
 
 
-def _seed(t: Tables, all_stops: bool = False) -> DataFrame:
+def seed_of(t: Tables, all_stops: bool = False) -> DataFrame:
     return t.memo(f"seed-{all_stops}", lambda: stage(
         cat.seed_served_stops(t.api_responses, t.gtfs_stops, all_stops, lists=_lists(t)), "seed_served_stops"))
 
@@ -66,12 +66,14 @@ def _seed(t: Tables, all_stops: bool = False) -> DataFrame:
 def poll_facts_of(t: Tables, load_date=cat.LOAD_DATE) -> DataFrame:
     """v4 facts of the folder's responses, written once to the run's work folder (they
     are the silver table every board column is computed from)."""
-    def build():
-        bronze = landed_bronze(t)
-        c, items = _items_with_direction(t, bronze)
-        polls = arr.poll_times(bronze).filter(F.col("poll_time").isNotNull())
-        return stage(fct.poll_facts(polls, items, _seed(t), c.stops, _calendar(t), load_date), "poll_facts")
-    return t.memo(f"facts-{load_date}", build)
+    return t.memo(f"facts-{load_date}", lambda: stage(facts_of_polls(t, landed_bronze(t), load_date), "poll_facts"))
+
+
+def facts_of_polls(t: Tables, bronze: DataFrame, load_date=cat.LOAD_DATE, *more: str) -> DataFrame:
+    """v4 facts of some landed polls, by the folder's catalogue, stop lists and calendar."""
+    c, items = _items_with_direction(t, bronze)
+    polls = arr.poll_times(bronze).filter(F.col("poll_time").isNotNull())
+    return fct.poll_facts(polls, items, seed_of(t), c.stops, _calendar(t), load_date, *more)
 
 
 def silver_arrives_v4(spark: SparkSession, folder: str, silver_path: str | None = None) -> DataFrame:
@@ -94,12 +96,12 @@ def two_slot_eta(spark: SparkSession, folder: str) -> DataFrame:
 
 def observed_headway(spark: SparkSession, folder: str, min_samples: int = brd.MIN_SAMPLES) -> DataFrame:
     t = Tables(spark, folder)
-    return brd.observed_headway(poll_facts_of(t), _seed(t), min_samples)
+    return brd.observed_headway(poll_facts_of(t), seed_of(t), min_samples)
 
 
 def approx_observed_headway(spark: SparkSession, folder: str, min_samples: int = brd.MIN_SAMPLES) -> DataFrame:
     t = Tables(spark, folder)
-    return brd.approx_observed_headway(poll_facts_of(t), _seed(t), min_samples)
+    return brd.approx_observed_headway(poll_facts_of(t), seed_of(t), min_samples)
 
 
 def flatten_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,9 +130,13 @@ def as_of_day_type(spark: SparkSession, calendar: DataFrame, as_of) -> DataFrame
 def arrival_board(spark: SparkSession, t: Tables, facts: DataFrame, as_of=brd.AS_OF, stale_s: int = brd.STALE_S,
                   load_date=cat.LOAD_DATE) -> DataFrame:
     """The board's arrival columns per seeded key; alert columns are left inactive."""
-    seed = _seed(t)
-    slots = brd.two_slot_eta(facts)
-    freq = brd.observed_headway(facts, seed)
+    return board_rows(spark, t, brd.two_slot_eta(facts), brd.observed_headway(facts, seed_of(t)), as_of, stale_s, load_date)
+
+
+def board_rows(spark: SparkSession, t: Tables, slots: DataFrame, freq: DataFrame, as_of=brd.AS_OF,
+               stale_s: int = brd.STALE_S, load_date=cat.LOAD_DATE) -> DataFrame:
+    """The rows of :func:`arrival_board` from each key's bus slots and each line's observed frequency."""
+    seed = seed_of(t)
     dt = as_of_day_type(spark, _calendar(t), as_of)
     loaded = F.to_timestamp(F.lit(str(load_date)))
     j = (seed.join(slots, GOLD_V4_KEY, "left").join(freq, "line_id", "left").crossJoin(F.broadcast(dt)))
@@ -159,14 +165,14 @@ def v4_board(spark: SparkSession, t: Tables, as_of=brd.AS_OF, stale_s: int = brd
 
 def seeded_line_alerts(t: Tables, as_of=brd.AS_OF) -> DataFrame:
     """The alert columns of every seeded line at ``as_of``, without reading any poll."""
-    lines = _seed(t).select("line_id", "line_label", F.lit(False).alias("alert_active"),
+    lines = seed_of(t).select("line_id", "line_label", F.lit(False).alias("alert_active"),
                             *[F.lit(None).cast("string").alias(c) for c in ALERT_COLUMNS[1:]])
     return alr.alert_columns(lines, alr.apply_alerts(alr.current_alerts(t.api_responses, t.gtfs_routes), as_of))
 
 
 def seeded_line_frequency(spark: SparkSession, t: Tables, as_of=brd.AS_OF) -> DataFrame:
     """Observed frequency of every seeded line and the day type of ``as_of``."""
-    seed = _seed(t)
+    seed = seed_of(t)
     freq = brd.observed_headway(poll_facts_of(t), seed)
     return (seed.select("line_id", "line_label").join(freq, "line_id", "left")
                 .crossJoin(F.broadcast(as_of_day_type(spark, _calendar(t), as_of))))
@@ -175,10 +181,10 @@ def seeded_line_frequency(spark: SparkSession, t: Tables, as_of=brd.AS_OF) -> Da
 ARRIVAL_COLUMNS = [c for c in GOLD_V4.fieldNames() if c not in GOLD_V4_KEY and c not in ALERT_COLUMNS]
 
 
-def merge_arrivals(gold: DataFrame, arrivals: DataFrame) -> DataFrame:
+def merge_arrivals(gold: DataFrame, arrivals: DataFrame, *more: str) -> DataFrame:
     """Arrival merge: matched keys take every arrival column; new keys are inserted with
-    the alert inactive; alert columns are never touched."""
-    return sinks.merge_columns(gold, arrivals, GOLD_V4_KEY, ARRIVAL_COLUMNS, insert=True,
+    the alert inactive; alert columns are never touched.  ``more`` names further columns of the arrivals."""
+    return sinks.merge_columns(gold, arrivals, GOLD_V4_KEY, [*ARRIVAL_COLUMNS, *more], insert=True,
                                defaults={"alert_active": False})
 
 

@@ -135,6 +135,10 @@ GOLD_V4 = _t("stop_id string, line_id string, direction_id int, line_label strin
              "freq_sample_size_weekday int, freq_sample_size_weekend int, alert_active boolean, "
              "alert_header string, alert_cause string, alert_effect string, alert_url string")
 
+# Where a stop is, and the buses of both slots.
+MAP_COLUMNS = ["stop_lat", "stop_lon", "bus_lat_1", "bus_lon_1", "bus_lat_2", "bus_lon_2"]
+LIVE_BOARD = T.StructType(GOLD_V4.fields + [T.StructField(c, T.DoubleType()) for c in MAP_COLUMNS])
+
 ALERT_COLUMNS = ["alert_active", "alert_header", "alert_cause", "alert_effect", "alert_url"]
 GOLD_V4_KEY = ["stop_id", "line_id", "direction_id"]
 

@@ -46,7 +46,7 @@ def stored_catalogue(spark: SparkSession, t: Tables, root: str) -> Catalogue:
                      materialize(c.stop_lines, f"{root}/stop_lines"), materialize(c.lines, f"{root}/lines"))
 
 
-def _catalogue_of(spark: SparkSession, t: Tables, path: str) -> Catalogue:
+def catalogue_at(spark: SparkSession, t: Tables, path: str) -> Catalogue:
     if sinks.table_exists(spark, f"{path}/lines"):
         return Catalogue(*(spark.read.parquet(f"{path}/{n}") for n in ("stops", "headsigns", "stop_lines", "lines")))
     return stored_catalogue(spark, t, path)
@@ -72,7 +72,7 @@ def stream_arrivals(spark: SparkSession, folder: str, as_of=brd.AS_OF, stale_s:
     its checkpoint and tables."""
     root = root or new_run_dir(spark, "stream_arrivals")
     t = Tables(spark, folder)
-    c = _catalogue_of(spark, t, f"{root}/catalogue")
+    c = catalogue_at(spark, t, f"{root}/catalogue")
     store = V1Store(f"{root}/tables")
     writer = (response_stream(spark, folder, source, max_files_per_trigger).writeStream
               .foreachBatch(arrivals_batch(c, store, as_of, stale_s))

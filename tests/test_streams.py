@@ -1,5 +1,6 @@
 """Streams against batch: any split of the log, replays and restarts give the batch result."""
 
+import json
 import os
 
 import pyarrow.parquet as pq
@@ -7,7 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from omnibus.plans import arrivals as batch_jobs
+from omnibus.plans.v4 import gold_board_v4
+from omnibus.schemas import GOLD_V4
 from omnibus.streaming.arrivals import stream_arrivals
+from omnibus.streaming.live_board import bus_places, stream_board
 from tests.helpers import rows_of
 
 
@@ -42,3 +46,36 @@ def test_stream_equals_batch_with_restart_and_replay(spark, sf0001, split_log, t
     assert silver2.count() == silver.count()
     assert silver2.groupBy("_rk").count().filter(F.col("count") > 1).count() == 0
     assert rows_of(board2) == rows_of(want)
+
+
+def test_live_board_equals_the_batch_board_for_any_split(spark, sf0001, split_log, tmp_path):
+    src, first = split_log
+    root = str(tmp_path / "live")
+    want = rows_of(gold_board_v4(spark, sf0001), GOLD_V4.fieldNames())
+    board = stream_board(spark, sf0001, root=root, source=str(src), max_files_per_trigger=2)
+    assert rows_of(board, GOLD_V4.fieldNames()) == want
+
+    places = {}
+    for row in spark.read.parquet(f"{sf0001}/api_responses.parquet").filter("resource_kind = 'arrives'").collect():
+        if row.body.startswith("{") and row.body.endswith("}"):         # the others were cut off
+            for entry in json.loads(row.body).get("data") or []:
+                for item in entry.get("Arrive") or []:
+                    places.setdefault((row.resource_key, str(item["bus"])), set()).add(tuple(item["geometry"]["coordinates"]))
+    shown = 0
+    for row in board.collect():
+        for bus, lat, lon in ((row.bus_id_1, row.bus_lat_1, row.bus_lon_1), (row.bus_id_2, row.bus_lat_2, row.bus_lon_2)):
+            assert (lon, lat) in places[row.stop_id, bus] if bus else lat is lon is None
+            shown += bus is not None
+    assert shown and board.filter("stop_lat is not null").count()
+
+    os.makedirs(src / "again")
+    pq.write_table(first, src / "again" / "part.parquet")       # the first quarter lands again, after a restart
+    assert rows_of(stream_board(spark, sf0001, root=root, source=str(src))) == rows_of(board)
+
+
+def test_a_bus_has_no_place_without_two_numbers(spark):
+    # Made up for the test: geometries with one number, none, a null and a third value.
+    items = [{"geometry": {"coordinates": c}} for c in ([-3.7], [], [-3.7, None], [-3.7, 40.4, 650.0])] + [{"geometry": None}, {}]
+    polls = spark.createDataFrame([("a", json.dumps({"data": [{"Arrive": items}]})), ("b", "{}")], "ingest_id string, payload_json string")
+    found = {r.item_pos: (r.bus_lat, r.bus_lon) for r in bus_places(polls).collect() if r.ingest_id == "a"}
+    assert found == {0: (None, None), 1: (None, None), 2: (None, None), 3: (40.4, -3.7), 4: (None, None), 5: (None, None)}
