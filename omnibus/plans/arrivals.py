@@ -23,6 +23,7 @@ log = logging.getLogger(__name__)
 CUT = _dt.datetime(2026, 3, 27, tzinfo=_dt.timezone.utc)
 WATERMARK = _dt.datetime(2026, 3, 29, tzinfo=_dt.timezone.utc)
 ITEM_KEY = ["ingest_id", "item_pos"]
+FEWEST_PER_FILE = 5_000
 
 
 def _polls(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,8 +32,15 @@ def _polls(spark: SparkSession, folder: str) -> DataFrame:
 
 def landed_bronze(t: Tables) -> DataFrame:
     """The folder's landed polls, repeats included, written once to the run's work folder for
-    jobs that read them more than once (in production this is the stored bronze table)."""
-    return t.memo("bronze", lambda: stage(landing.arrival_polls(t.api_responses), "bronze_emt_raw"))
+    jobs that read them more than once (in production this is the stored bronze table).
+
+    A log that came as one row group has to be read by a single task; its copy is cut into about
+    four files per core, so all later parsing runs in parallel without shuffling a response.
+    """
+    def build():
+        share = t.api_responses.count() // (4 * t.spark.sparkContext.defaultParallelism)     # counted from file footers
+        return stage(landing.arrival_polls(t.api_responses), "bronze_emt_raw", max(FEWEST_PER_FILE, share))
+    return t.memo("bronze", build)
 
 
 def _resolved(bronze: DataFrame, c: Catalogue) -> DataFrame:

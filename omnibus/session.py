@@ -41,16 +41,16 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, path: str) -> DataFrame:
+def materialize(df: DataFrame, path: str, rows_per_file: int = 0) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and read it back, cutting the lineage."""
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
+def stage(df: DataFrame, name: str, rows_per_file: int = 0) -> DataFrame:
     """Write an intermediate that several later steps read into this run's folder under the
     shared work root, so its plan runs once and a lost executor never replays it."""
-    return materialize(df, new_run_dir(df.sparkSession, name))
+    return materialize(df, new_run_dir(df.sparkSession, name), rows_per_file)
 
 
 _SHIPPED: set[str] = set()
