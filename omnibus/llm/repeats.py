@@ -71,7 +71,8 @@ def _suffixes(window: int, groups: int, heavy: dict[int, np.ndarray]):
 
     Within the batch a passage is sent once, at its earliest place; later places are already
     known to repeat it and travel as ``again``.  So a passage that very many documents share
-    reaches its group once per batch, not once per document.
+    reaches its group once per batch, not once per document.  Rows that share an id hold the
+    same places, so a copy of the earliest place is no repeat of it.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,11 +83,19 @@ def _suffixes(window: int, groups: int, heavy: dict[int, np.ndarray]):
                 at = np.flatnonzero(np.arange(len(codes)) + window <= first[doc + 1]) if len(codes) else np.zeros(0, int)
                 if not len(at):
                     continue
+                ids = part["doc_id"].to_numpy(zero_copy_only=False)
+                shared = (ids[1:] == ids[:-1]).any()
+                ids, starts = ids[doc[at]], (at - first[doc[at]]).astype(np.int32)
+                if shared:
+                    place = np.lexsort((starts, ids))
+                    at, ids, starts = at[place], ids[place], starts[place]
                 whole = span_codes(codes, at, at + window)
                 order = np.argsort(whole, kind="stable")
                 new = np.concatenate([[True], whole[order[1:]] != whole[order[:-1]]])
-                earliest = np.zeros(len(at), bool)
+                head = order[new][np.cumsum(new) - 1]
+                earliest, repeated = np.zeros(len(at), bool), np.zeros(len(at), bool)
                 earliest[order[new]] = True
+                repeated[order] = (ids[order] != ids[head]) | (starts[order] != starts[head])
                 prefix, left = whole.copy(), np.arange(len(at))
                 for depth in _depths(window):
                     short = _prefix_codes(codes, at[left], depth)
@@ -96,12 +105,10 @@ def _suffixes(window: int, groups: int, heavy: dict[int, np.ndarray]):
                 group = (prefix % np.uint64(groups)).astype(np.int32)
                 order = np.argsort(group, kind="stable")
                 edges = np.searchsorted(group[order], np.arange(groups + 1))
-                ids = part["doc_id"].to_numpy(zero_copy_only=False)[doc[at]]
-                starts = (at - first[doc[at]]).astype(np.int32)
                 rows = []
                 for g in np.flatnonzero(np.diff(edges)).tolist():
                     mine = order[edges[g]:edges[g + 1]]
-                    sent, again = mine[earliest[mine]], mine[~earliest[mine]]
+                    sent, again = mine[earliest[mine]], mine[repeated[mine]]
                     rows.append((g, len(sent), packed(whole[sent]), packed(ids[sent], True), packed(starts[sent], True),
                                  len(again), packed(ids[again], True), packed(starts[again], True)))
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], _SUFFIX_COLUMNS)

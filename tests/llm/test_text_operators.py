@@ -53,6 +53,14 @@ def test_untouched_texts_keep_their_layout(spark):
     assert {(r.doc_id, r.text) for r in repeats.without_repeats(df, 2).collect()} == {(1, "a  b\nc"), (None, "a  b\nc"), (2, None)}
 
 
+@pytest.mark.parametrize("partitions", [1, 3])
+def test_copies_of_a_row_stay(spark, partitions):
+    text = " ".join(f"w{i}" for i in range(30))
+    rows = [(7, text), (7, text), (7, f"{text} {text}"), (9, f"new {text}")]
+    found = repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(partitions)).collect()
+    assert sorted((r.doc_id, r.text) for r in found) == [(7, text), (7, text), (7, text), (9, "new")]
+
+
 def test_benchmark_passages(spark, docs, rows):
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     items = [(1, rows[0][1]), (2, "ÜBER"), (10, None), (11, "..."), (12, "absent words only"), (13, "one"), (None, "same same")]
