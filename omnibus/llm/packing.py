@@ -24,6 +24,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 END_OF_TEXT = {"<|endoftext|>": 50256}
 
 _ENCODERS: dict = {}
+_READERS: dict = {}
 
 
 def encoder(folder: str):
@@ -36,14 +37,25 @@ def encoder(folder: str):
     return _ENCODERS[folder]
 
 
+def token_ids(text: str, folder: str) -> list[int]:
+    """Ids of a text.  ``tiktoken`` can't split a run of over about a million white-space
+    characters; ``tokenizers``, which is slower, can and gives the same ids."""
+    try:
+        return encoder(folder).encode(text, allowed_special="all")
+    except ValueError:
+        import tokenizers
+        if folder not in _READERS:
+            _READERS[folder] = tokenizers.Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+        return _READERS[folder].encode(text, add_special_tokens=False).ids
+
+
 def tokenised(docs: DataFrame, folder: str, length: int = 2048, end_id: int = 1, keep_ids: bool = True) -> DataFrame:
     """``doc_id``, ``doc_tokens``, ``checks`` (CRC-32 of each piece) and, on request, ``ids`` (32-bit, little-endian)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(folder).encode
         for batch in batches:
             sizes, checks, kept = [], [], []
             for text in batch["text"].to_pylist():
-                ids = np.array([*encode(text or "", allowed_special="all"), end_id], "<u4").tobytes()
+                ids = np.array([*token_ids(text or "", folder), end_id], "<u4").tobytes()
                 sizes.append(len(ids) // 4)
                 checks.append([zlib.crc32(ids[at:at + 4 * length]) for at in range(0, len(ids), 4 * length)])
                 kept.append(ids if keep_ids else None)

@@ -139,6 +139,16 @@ def test_packing_keeps_every_token_once(spark, docs, rows):
     assert len(sequences) * 64 < 1.05 * sum(r.length for r in found)
 
 
+def test_packing_of_very_long_white_space(spark):
+    tokenizers = pytest.importorskip("tokenizers")
+    folder = os.environ["TOKENIZER_DIR"]
+    text = "one" + " " * 1_100_000 + "two"
+    ids = tokenizers.Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")).encode(text, add_special_tokens=False).ids
+    found = packing.packed_sequences(spark.createDataFrame([(1, text), (2, "three")], "doc_id long, text string"), folder).collect()
+    assert [i for r in sorted(found, key=lambda r: r.start) if r.doc_id == 1 for i in r.ids] == [*ids, 1]
+    assert {r.doc_id for r in found} == {1, 2}
+
+
 def test_first_fit(spark):
     tree = packing.BinTree(4, 10)
     assert [tree.place(s)[0] for s in (7, 6, 4, 3, 10)] == [0, 1, 1, 0, 2]
