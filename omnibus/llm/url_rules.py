@@ -12,6 +12,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from omnibus.session import stage
+
 Rules = tuple[tuple[str, str], ...]      # (host and beginning of a path, "allow" or "block")
 BAD = "=bad"        # can't be a token, as tokens are letters and digits
 
@@ -43,26 +45,32 @@ def tokens(url: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce(url, F.lit(""))), F.lit("([a-z0-9]+)"), 1))
 
 
-def mine_rules(labelled: DataFrame, support: float = 0.002, least_urls: int = 10, confidence: float = 0.8,
-               common: float = 0.5) -> DataFrame:
+def mine_rules(labelled: DataFrame, least_urls: int = 10, confidence: float = 0.8) -> DataFrame:
     """Rules (``tokens``, ``key``, ``confidence``) from URLs with a boolean ``bad``.
 
-    A combination needs this share of the URLs as ``support``, and ``least_urls`` of them.
-    Tokens found in over ``common`` of the URLs tell nothing and are left out.
+    A combination needs ``least_urls`` bad URLs, however many there are in all.  Tokens that
+    occur in exactly the same URLs are mined as one, as each of their combinations says the same;
+    else a long URL that is often repeated would have a combination for each subset of its tokens.
+    ``tokens`` lists such sets, and a URL fits that has a token of each.  There is a row for every
+    token of the rarest set, as ``key``.
     """
-    baskets = labelled.where("url is not null and bad is not null").select(tokens(F.col("url")).alias("items"), "bad")
-    n = max(1, baskets.count())
-    support = min(1.0, max(support, least_urls / n))
-    counts = baskets.select(F.explode("items").alias("token")).groupBy("token").count()
-    # At most (tokens of a URL) / support tokens are that frequent, so the list is small.
-    frequent = {r.token: r["count"] for r in counts.where(F.col("count").between(n * support, n * common)).collect()}
-    useful = F.array_intersect("items", F.array(*map(F.lit, frequent)).cast("array<string>"))
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(
-        baskets.select(F.concat(useful, F.when(F.col("bad"), F.array(F.lit(BAD))).otherwise(F.array().cast("array<string>"))).alias("items")))
-    rank = F.create_map(*(F.lit(x) for pair in (frequent or {"": 0}).items() for x in pair))
-    rules = model.associationRules.where((F.col("consequent") == F.array(F.lit(BAD))) & (F.size("antecedent") > 0))
-    key = F.array_min(F.transform("antecedent", lambda t: F.struct(rank[t].alias("n"), t.alias("token"))))["token"]
-    return rules.select(F.col("antecedent").alias("tokens"), key.alias("key"), "confidence")
+    urls = labelled.where("url is not null and bad is not null").select(F.monotonically_increasing_id().alias("row"), "url", "bad")
+    single = urls.select("row", "bad", F.explode(tokens(F.col("url"))).alias("token"))
+    counts = single.groupBy("token").agg(F.count("row").alias("n"), F.sum(F.xxhash64("row").cast("decimal(20,0)")).alias("rows"))
+    sets = stage(counts.where(F.col("n") >= least_urls).groupBy("n", "rows").agg(F.collect_list("token").alias("same"))
+                 .select("n", "same", F.array_min("same").alias("token")), "url-tokens")
+    label = F.when(F.max("bad"), F.array(F.lit(BAD))).otherwise(F.array().cast("array<string>"))
+    baskets = stage(single.join(sets.select("token"), "token", "left_semi").groupBy("row").agg(
+        F.concat(F.collect_list("token"), label).alias("items")).select("items"), "url-baskets")
+    # Half a URL less, as the share is multiplied by the number of baskets and rounded up.
+    support = min(1.0, (least_urls - 0.5) / max(1, baskets.count()))
+    found = FPGrowth(itemsCol="items", minSupport=support).fit(baskets).freqItemsets
+    bad = F.max(F.when(F.array_contains("items", BAD), F.col("freq")))
+    rules = (found.groupBy(F.array_sort(F.array_remove("items", BAD)).alias("rule")).agg((bad / F.max("freq")).alias("confidence"))
+             .where((F.col("confidence") >= confidence) & (F.size("rule") > 0)))
+    return (rules.withColumn("token", F.explode("rule")).join(sets, "token").groupBy("rule", "confidence")
+            .agg(F.collect_list("same").alias("tokens"), F.min(F.struct("n", "same"))["same"].alias("rarest"))
+            .select("tokens", F.explode("rarest").alias("key"), "confidence"))
 
 
 def judged(pages: DataFrame, labelled: DataFrame, rules: Rules = (), **mining) -> DataFrame:
@@ -77,7 +85,7 @@ def judged(pages: DataFrame, labelled: DataFrame, rules: Rules = (), **mining) -
     mined = mine_rules(labelled, **mining)
     urls = pages.where("url is not null").select("url").distinct().withColumn("own", tokens(F.col("url")))
     hits = (urls.withColumn("key", F.explode("own")).join(mined, "key")
-            .where(F.size(F.array_except("tokens", "own")) == 0).groupBy("url").agg(F.max("confidence").alias("confidence")))
+            .where(F.forall("tokens", lambda same: F.arrays_overlap(same, F.col("own")))).groupBy("url").agg(F.max("confidence").alias("confidence")))
     host, path = host_and_path(F.col("url"))
     rule, verdict = fixed_rule(F.col("host"), F.col("path"), rules)
     found = pages.select("page_id", "url").join(hits, "url", "left").withColumn("host", host).withColumn("path", path)

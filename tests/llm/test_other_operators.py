@@ -34,6 +34,18 @@ def test_mined_url_rules(spark):
     assert found == {1: ("block", None), 2: ("allow", None), 3: ("allow", "org/")}
 
 
+def test_url_rules_of_a_large_table(spark):
+    urls = [(f"https://site{i}.org/{i}", False) for i in range(6000)]
+    urls += [(f"http://spam.example/{i}", True) for i in range(10)]
+    urls += [(f"http{'s' * (i % 2)}://a{i}.net/shop/{i}", i % 2 == 1) for i in range(60)]
+    urls += [("http://long.info/" + "/".join(f"part{i}" for i in range(60)), True)] * 12
+    asked = {"http://spam.example/new": "block", "https://b.com/shop": "block", "http://b.com/shop": "allow", "https://b.com/": "allow",
+             "http://b.com/part7": "block", "http://b.com/part": "allow"}
+    pages = spark.createDataFrame(list(enumerate(asked)), "page_id long, url string")
+    found = url_rules.judged(pages, spark.createDataFrame(urls, "url string, bad boolean")).collect()
+    assert [r.verdict for r in sorted(found)] == list(asked.values())
+
+
 PIECES = st.lists(st.sampled_from(["[INST]", "[/INST]", "</s>", "<s>", "[ROLE]", "[/ROLE]", "\\", "[", "<", "/", "s>", "INST]", "[\\INST]", "a", "\n", "é"]), max_size=8).map("".join)
 
 
