@@ -51,7 +51,11 @@ class _Shard:
         self.positions = unpacked(row["positions"], int(self.first[-1]), np.int32)
 
     def find(self, phrases: np.ndarray, slack: int) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers of the phrases (rows of term codes) that occur, and where they start."""
+        """Numbers of the phrases (rows of term codes) that occur, and where they start.
+
+        With ``slack`` the first word is at the start, and each other one in the same document
+        and at most ``slack`` words from its place.
+        """
         nothing = np.zeros(0, np.int64)
         if not len(self.terms) or not len(phrases):
             return nothing, nothing
@@ -64,16 +68,24 @@ class _Shard:
                 t = term[number, offset]
                 found = self.positions[self.ends[t]:self.ends[t + 1]]
                 if starts is None:
-                    starts = found - offset
-                    continue
-                near = np.searchsorted(found, starts + offset - slack)
-                starts = starts[found[np.minimum(near, len(found) - 1)] - starts - offset <= slack] if slack else \
-                    starts[found[np.minimum(near, len(found) - 1)] == starts + offset]
+                    reach = slack if offset else 0
+                    starts = np.unique(found[:, None] - offset + np.arange(-reach, reach + 1)) if reach else found - offset
+                    starts = starts[(starts >= 0) & (starts < self.first[-1])]
+                    if not slack:
+                        continue
+                low = high = starts + offset
+                if slack and offset:
+                    doc = np.searchsorted(self.first, starts, "right") - 1
+                    low, high = np.maximum(low - slack, self.first[doc]), np.minimum(high + slack, self.first[doc + 1] - 1)
+                near = np.searchsorted(found, low)
+                starts = starts[(near < len(found)) & (found[np.minimum(near, len(found) - 1)] <= high)]
                 if not len(starts):
                     break
             which.append(np.full(len(starts), number))
             where.append(starts)
         which, where = np.concatenate(which), np.concatenate(where).astype(np.int64)
+        if slack:
+            return which, where
         doc = np.searchsorted(self.first, where, "right") - 1
         inside = (where >= 0) & (where + phrases.shape[1] <= self.first[np.minimum(doc + 1, len(self.first) - 1)])
         return which[inside], where[inside]
@@ -96,8 +108,8 @@ def _phrases(items: list, window: int) -> list[tuple[np.ndarray, np.ndarray]]:
 def find_phrases(index: DataFrame, items: DataFrame, window: int = 10, slack: int = 0, block_items: int = 20_000) -> DataFrame:
     """Occurrences of the items' windows: ``shard``, ``doc`` (its place there), ``item_id``, ``start``, ``end``.
 
-    With ``slack`` 0 the words must follow each other exactly; else each may lie up to ``slack``
-    words from its place (a proximity match).  Overlapping occurrences of one item are joined.
+    With ``slack`` 0 the words must follow each other exactly; else each after the first may lie up
+    to ``slack`` words from its place in the same document (a proximity match).  Overlapping occurrences of one item are joined.
     Items are the query set: they pass through the driver and to the tasks in blocks of
     ``block_items``, each searched in the whole index.
     """
@@ -114,7 +126,7 @@ def find_phrases(index: DataFrame, items: DataFrame, window: int = 10, slack: in
                         item, doc = numbers[which], np.searchsorted(shard.first, start, "right") - 1
                         order = np.lexsort((start, item, doc))
                         item, doc, start = item[order], doc[order], start[order]
-                        end = start + rows.shape[1]
+                        end = np.minimum(start + rows.shape[1], shard.first[doc + 1])
                         new = np.ones(len(start), bool)
                         new[1:] = (item[1:] != item[:-1]) | (doc[1:] != doc[:-1]) | (start[1:] > end[:-1])
                         last = np.roll(new, -1)

@@ -91,6 +91,19 @@ def test_proximity_and_blocks_of_items(spark):
     assert near.select("item_id").distinct().count() == 5
 
 
+@pytest.mark.parametrize("slack", [0, 1, 3])
+def test_proximity_against_all_places(spark, slack):
+    rng = random.Random(slack)
+    texts = [rng.choices("abcdefgh", k=rng.randrange(0, 12)) for _ in range(150)] + [["c", "b", "x", "x", "x", "x", "a"]]
+    items = [rng.choices("abcdefgh", k=rng.randrange(1, 5)) for _ in range(30)] + [["a", "b", "c"]]
+    expected = {i: sorted(str(j) for j, item in enumerate(items) if any(
+        text[at] == item[0] and all(word in text[max(0, at + k - slack):at + k + slack + 1] for k, word in enumerate(item) if k)
+        for at in range(len(text)))) for i, text in enumerate(texts)}
+    table = lambda rows, name: spark.createDataFrame([(i, " ".join(r)) for i, r in enumerate(rows)], f"{name} long, text string").coalesce(1)
+    found = phrases.contamination(table(texts, "doc_id"), table(items, "item_id"), slack=slack).collect()
+    assert {r.doc_id: r.item_ids for r in found} == expected and all(r.n_hit <= r.n_words for r in found)
+
+
 def test_fingerprints_and_classes(docs, rows):
     def fingerprint(text):
         words = re.sub("[A-Z]", lambda m: m[0].lower(), text or "").encode().split()
