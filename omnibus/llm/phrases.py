@@ -17,11 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from omnibus.llm.text import byte_table, encoded, map_arrow, packed, text_slices, unpacked, word_codes
+from omnibus.llm.text import SLICE_BYTES, byte_table, encoded, map_arrow, packed, text_slices, unpacked, word_codes
 from omnibus.session import stage
 
 # Words are runs of ASCII letters and digits and of any characters outside ASCII; A-Z count as a-z.
 WORDS = byte_table(lambda b: b >= 128 or chr(b).isalnum(), lower=True)
+BLOCK_WORDS = 1 << 17          # words of items that are searched at once
 
 _INDEX = "shard long, n_docs long, doc_ids binary, known binary, first binary, n_terms long, terms binary, ends binary, positions binary"
 
@@ -91,58 +92,83 @@ class _Shard:
         return which[inside], where[inside]
 
 
-def _phrases(items: list, window: int) -> list[tuple[np.ndarray, np.ndarray]]:
+def phrase_blocks(items: DataFrame, window: int, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """Word codes of the items in rows of about ``block_words`` words.
+
+    A longer item is cut into pieces that overlap, so that each of its windows lies in one piece.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch):
+                codes, first = word_codes(encoded(part["text"].to_pylist()), WORDS)
+                names, pieces, size = [], [], 0
+                for name, a, b in zip(part["item_id"].to_pylist(), first[:-1].tolist(), first[1:].tolist()):
+                    for at in range(a, max(a, b - window) + 1 if b > a else a, block_words):
+                        piece = codes[at:min(b, at + block_words + window - 1)]
+                        if pieces and size + len(piece) > block_words:
+                            yield block(names, pieces)
+                            names, pieces, size = [], [], 0
+                        names.append(name)
+                        pieces.append(piece)
+                        size += len(piece)
+                if pieces:
+                    yield block(names, pieces)
+
+    def block(names: list, pieces: list[np.ndarray]) -> pa.RecordBatch:
+        words = np.concatenate(pieces)
+        return pa.RecordBatch.from_arrays(
+            [pa.array([len(words)]), pa.array([packed(words)]), pa.array([[len(p) for p in pieces]], pa.list_(pa.int64())),
+             pa.array([names], pa.list_(pa.string()))], ["n_words", "words", "sizes", "names"])
+
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return map_arrow(items.select(F.col("item_id").cast("string"), "text").coalesce(1 + size // SLICE_BYTES), run,
+                     "n_words long, words binary, sizes array<long>, names array<string>")
+
+
+def _phrases(codes: np.ndarray, sizes: list[int], window: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """(phrases, item numbers) for each phrase length: all windows of every item."""
-    codes, first = word_codes(encoded([i.text for i in items]), WORDS)
     by_length: dict[int, tuple[list, list]] = {}
-    for number, (a, b) in enumerate(zip(first[:-1].tolist(), first[1:].tolist())):
-        length = min(window, b - a)
-        if length:
-            rows = np.lib.stride_tricks.sliding_window_view(codes[a:b], length)
-            found = by_length.setdefault(length, ([], []))
-            found[0].append(rows)
-            found[1].append(np.full(len(rows), number))
+    for number, (size, end) in enumerate(zip(sizes, np.cumsum(sizes).tolist())):
+        length = min(window, size)
+        rows = np.lib.stride_tricks.sliding_window_view(codes[end - size:end], length)
+        found = by_length.setdefault(length, ([], []))
+        found[0].append(rows)
+        found[1].append(np.full(len(rows), number))
     return [(np.concatenate(rows), np.concatenate(numbers)) for rows, numbers in by_length.values()]
 
 
-def find_phrases(index: DataFrame, items: DataFrame, window: int = 10, slack: int = 0, block_items: int = 20_000) -> DataFrame:
+def find_phrases(index: DataFrame, items: DataFrame, window: int = 10, slack: int = 0, block_words: int = BLOCK_WORDS) -> DataFrame:
     """Occurrences of the items' windows: ``shard``, ``doc`` (its place there), ``item_id``, ``start``, ``end``.
 
     With ``slack`` 0 the words must follow each other exactly; else each after the first may lie up
-    to ``slack`` words from its place in the same document (a proximity match).  Overlapping occurrences of one item are joined.
-    Items are the query set: they pass through the driver and to the tasks in blocks of
-    ``block_items``, each searched in the whole index.
+    to ``slack`` words from its place in the same document (a proximity match).  The items are
+    searched in blocks of about ``block_words`` words, each in the whole index; overlapping
+    occurrences of one item in a block are joined.
     """
-    def search(block: list) -> DataFrame:
-        phrases = _phrases(block, window)
-        names = [str(i.item_id) if i.item_id is not None else None for i in block]
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for row in batch.to_pylist():
-                    shard = _Shard(row)
-                    for rows, numbers in phrases:
-                        which, start = shard.find(rows, slack)
-                        item, doc = numbers[which], np.searchsorted(shard.first, start, "right") - 1
-                        order = np.lexsort((start, item, doc))
-                        item, doc, start = item[order], doc[order], start[order]
-                        end = np.minimum(start + rows.shape[1], shard.first[doc + 1])
-                        new = np.ones(len(start), bool)
-                        new[1:] = (item[1:] != item[:-1]) | (doc[1:] != doc[:-1]) | (start[1:] > end[:-1])
-                        last = np.roll(new, -1)
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(np.full(new.sum(), row["shard"])), pa.array(doc[new]),
-                             pa.array([names[i] for i in item[new].tolist()], pa.string()),
-                             pa.array(start[new]), pa.array(end[last])], ["shard", "doc", "item_id", "start", "end"])
-        return map_arrow(index.select("shard", "n_docs", "first", "n_terms", "terms", "ends", "positions"), run,
-                         "shard long, doc long, item_id string, start long, end long")
-
-    found, block = None, []
-    for item in items.select("item_id", "text").toLocalIterator():
-        block.append(item)
-        if len(block) == block_items:
-            found, block = search(block) if found is None else found.union(search(block)), []
-    return search(block) if found is None else found.union(search(block)) if block else found
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = known = None
+        for batch in batches:
+            for row in batch.to_pylist():
+                if row["shard"] != known:
+                    shard, known = _Shard(row), row["shard"]
+                names = row["names"]
+                for rows, numbers in _phrases(unpacked(row["words"], row["n_words"], np.uint64), row["sizes"], window):
+                    which, start = shard.find(rows, slack)
+                    item, doc = numbers[which], np.searchsorted(shard.first, start, "right") - 1
+                    order = np.lexsort((start, item, doc))
+                    item, doc, start = item[order], doc[order], start[order]
+                    end = np.minimum(start + rows.shape[1], shard.first[doc + 1])
+                    new = np.ones(len(start), bool)
+                    new[1:] = (item[1:] != item[:-1]) | (doc[1:] != doc[:-1]) | (start[1:] > end[:-1])
+                    last = np.roll(new, -1)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(new.sum(), row["shard"])), pa.array(doc[new]),
+                         pa.array([names[i] for i in item[new].tolist()], pa.string()),
+                         pa.array(start[new]), pa.array(end[last])], ["shard", "doc", "item_id", "start", "end"])
+
+    blocks = stage(phrase_blocks(items, window, block_words), "phrase-blocks")
+    pairs = index.select("shard", "n_docs", "first", "n_terms", "terms", "ends", "positions").crossJoin(blocks)
+    return map_arrow(pairs, run, "shard long, doc long, item_id string, start long, end long")
 
 
 def _documents(index: DataFrame) -> DataFrame:

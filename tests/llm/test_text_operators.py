@@ -87,10 +87,20 @@ def test_proximity_and_blocks_of_items(spark):
     items = spark.createDataFrame([(i, "red green blue") for i in range(5)], "item_id long, text string")
     index = phrases.index_documents(df)
     assert phrases.find_phrases(index, items, slack=0).count() == 0
-    near = phrases.find_phrases(index, items, slack=1, block_items=2)
+    near = phrases.find_phrases(index, items, slack=1, block_words=6)
     assert near.select("item_id").distinct().count() == 5
 
 
+def test_long_items_are_searched_in_pieces(spark):
+    words = [f"w{i}" for i in range(1000)]
+    items = spark.createDataFrame([(1, " ".join(words)), (2, "w5 w6"), (3, None)], "item_id long, text string")
+    assert max(r.n_words for r in phrases.phrase_blocks(items, 10, 64).collect()) <= 64 + 9
+    df = spark.createDataFrame([(i, " ".join(["x", *words[i:i + 10], "y"])) for i in range(991)], "doc_id long, text string")
+    index = phrases.index_documents(df)
+    found = phrases.find_phrases(index, items.where("item_id = 1"), block_words=64)
+    assert found.count() == found.select("shard", "doc").distinct().count() == 991
+
+
 @pytest.mark.parametrize("slack", [0, 1, 3])
 def test_proximity_against_all_places(spark, slack):
     rng = random.Random(slack)
