@@ -1,12 +1,11 @@
-"""Substring deduplication with prefix-partitioned suffix trees.
-
-Every word of every document starts a suffix.  Two suffixes that share their first ``window``
-words meet in an inner node of the corpus suffix tree at that depth or deeper, which is a
-repeated passage.  The tree is never built whole: suffixes are dealt to groups by their first
-word, and where one word begins too many suffixes, by their first two, four and so on, so that
-each group's subtree fits in memory.  A subtree is kept as its leaves in order, where suffixes
-under one deep node are neighbours.  The earliest suffix below such a node stays and the words
-of the others are marked; each document then gets its marks back and drops those words.
+"""Substring deduplication by hashed windows of words, dealt to groups by prefix.
+
+Every run of ``window`` consecutive words is a passage, and two equal ones are a repeat.  Passages
+are dealt to groups by their first word, and where one word begins too many, by their first two,
+four and so on, so that each group fits in memory.  There the earliest of equal passages stays and
+the words of the others are marked; each document then gets its marks back and drops those words.
+This removes the words that a suffix tree's nodes at that depth would, without building the tree:
+suffixes are not put in word order, and longer repeats are found as overlapping windows.
 
 Passages are compared by 64-bit codes of their words within a prefix group.
 """
