@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from omnibus.llm import language, packing, phrases, quality, repeats, sharding, simhash, url_rules, vectors
+from omnibus.llm import context_mixing, language, packing, phrases, quality, ranking, repeats, sharding, simhash, url_rules, vectors, whitening
 from omnibus.sources.tables import read_table
 
 # Hosts and paths that were decided on by hand.
@@ -78,3 +78,24 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     found = sharding.sharded(read_table(spark, folder, "documents"), shards=8)
     return found.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, by terms."""
+    return ranking.best_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely the text of every document is; a seventh of the documents is held out of the model."""
+    docs = read_table(spark, folder, "documents").withColumn("training", _part(7) != 2)
+    found = context_mixing.text_scores(docs)
+    return found.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The sixteen leading components of every embedding, scaled to variance 1.
+
+    ``deviation`` is null where it needs more than 64 bits, which takes millions of distinct vectors.
+    """
+    found = whitening.whitened(read_table(spark, folder, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
