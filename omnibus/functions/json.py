@@ -17,22 +17,27 @@ def parse_json_struct(text, schema) -> Column:
     return F.from_json(text, schema, {"mode": "PERMISSIVE"})
 
 
-def one_value(text) -> Column:
-    """The text as a one-item variant array, NULL or of another length unless it is valid JSON.
+# Stands after a text, to show that the text ended where its JSON value did.
+_AFTER = "c1e6f0a4-after-7d0b5a92"
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-    The parser stops at the end of a value; inside an array it has to read what follows.
+
+def _with_end(text: Column, after: str, item: str) -> Column:
+    """The text and the JSON value ``after``, parsed as one array of ``item``.
+
+    The parser stops at the end of a value, so what follows a text's value would go unread on its own.
     """
-    text = F.col(text) if isinstance(text, str) else text
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f",{after}]")), f"array<{item}>", _STRICT)
 
 
-def _holds_one(v: Column) -> Column:
-    return F.coalesce(F.try_variant_get(v, "$[0]", "variant").isNotNull() & F.try_variant_get(v, "$[1]", "variant").isNull(), F.lit(False))
+def _ends(items: Column, last: Column) -> Column:
+    return F.coalesce((F.size(items) == 2) & (last == _AFTER), F.lit(False))
 
 
 def is_json(text) -> Column:
     """Whether a text is one valid JSON value; false for NULL.  Repeated keys are valid."""
-    return F.transform(F.array(one_value(text)), _holds_one)[0]
+    text = F.col(text) if isinstance(text, str) else text
+    return F.transform(F.array(_with_end(text, f'"{_AFTER}"', "string")), lambda items: _ends(items, F.get(items, F.lit(1))))[0]
 
 
 def envelope_head(text) -> Column:
@@ -44,12 +49,20 @@ def envelope_head(text) -> Column:
 def envelope_heads(text) -> Column:
     """The :func:`envelope_head` of a body as a one-item array, from a single parse.
 
-    Exploded, it is read once however many later filters and columns use it; a filter on a
-    plain column would be pushed below the projection with the parse copied into it.
+    The parse builds the two fields and reads past everything else; only a body that is no JSON object
+    is looked at again.  Exploded, it is read once however many later filters and columns use it; a
+    filter on a plain column would be pushed below the projection with the parse copied into it.
     """
-    def field(v: Column, name: str) -> Column:
-        return F.when(_holds_one(v), F.try_variant_get(v, f"$[0].{name}", "string"))
+    text = F.col(text) if isinstance(text, str) else text
+
+    def read(items: Column) -> Column:
+        whole = _ends(items, F.get(items, F.lit(1))["code"])
+        return F.struct((whole | is_json(text)).alias("valid"), F.when(whole, items[0]["code"]).alias("code"),
+                        F.when(whole, items[0]["description"]).alias("description"))
+
+    def judge(head: Column) -> Column:
+        return F.struct(head["valid"].alias("valid"), head["code"].alias("code"), head["description"].alias("description"),
+                        (head["valid"] & ~head["code"].eqNullSafe("00")).alias("not_ok"))
 
-    return F.transform(F.array(one_value(text)), lambda v: F.named_struct(
-        F.lit("valid"), _holds_one(v), F.lit("code"), field(v, "code"), F.lit("description"), field(v, "description"),
-        F.lit("not_ok"), _holds_one(v) & ~field(v, "code").eqNullSafe("00")))
+    heads = F.array(_with_end(text, f'{{"code":"{_AFTER}"}}', "struct<code string, description string>"))
+    return F.transform(F.transform(heads, read), judge)

@@ -186,16 +186,24 @@ def observation_candidates(resolved: DataFrame) -> DataFrame:
                             "ingested_at", "payload_sha", "ingest_id", "item_pos"))
 
 
-def dedupe_observations(candidates: DataFrame) -> DataFrame:
+# Of observations with one row key, the first by these columns counts.
+ORDER = ["ingested_at", "payload_sha", "ingest_id", "item_pos"]
+
+
+def first_observations(candidates: DataFrame) -> DataFrame:
     """One row per ``_rk``: earliest ingest, then smallest payload hash, ingest id, position.
 
-    A ``min`` over a struct is a partial aggregate, so a hot key is combined map-side.
+    A ``min`` over a struct is a partial aggregate, so a hot key is combined map-side.  The columns
+    of the order stay, so that results of several batches can be put together by the same rule.
     """
-    rest = [c for c in OBSERVATION_COLUMNS if c != "_rk"]
-    best = F.min(F.struct("ingested_at", "payload_sha", "ingest_id", "item_pos", *[F.col(c).alias("v_" + c)
-                                                                                   for c in rest]))
-    return (candidates.groupBy("_rk").agg(best.alias("b"))
-                      .select("_rk", *[F.col("b.v_" + c).alias(c) for c in rest]))
+    rest = [c for c in OBSERVATION_COLUMNS if c not in ("_rk", "ingested_at")]
+    best = F.min(F.struct(*ORDER, *rest))
+    return candidates.groupBy("_rk").agg(best.alias("b")).select("_rk", "b.*").select(*OBSERVATION_COLUMNS, *ORDER[1:])
+
+
+def dedupe_observations(candidates: DataFrame) -> DataFrame:
+    """The rows of :func:`first_observations` without the columns that only order them."""
+    return first_observations(candidates).select(*OBSERVATION_COLUMNS)
 
 
 def quarantine_rejects(bronze: DataFrame, resolved: DataFrame) -> DataFrame:

@@ -53,15 +53,19 @@ def merge_latest(state: DataFrame, batch: DataFrame) -> DataFrame:
                     F.col("b.pt").alias("poll_time"), F.col("b.sha").alias("payload_sha"))
 
 
+def at_latest_poll(observations: DataFrame, latest: DataFrame) -> DataFrame:
+    """The observations made in exactly the latest poll of their stop."""
+    lp = latest.select(F.col("request_stop_id").alias("stop_id"), "poll_time")
+    return observations.join(lp, (observations["stop_id"] == lp["stop_id"])
+                             & (observations["datetime_polling"] == lp["poll_time"]), "left_semi")
+
+
 def best_arrival(observations: DataFrame, latest: DataFrame) -> DataFrame:
     """Soonest bus per (stop, line) in exactly the stop's latest poll: ETA ascending with
     NULL last, then bus id as text."""
-    lp = latest.select(F.col("request_stop_id").alias("stop_id"), "poll_time")
-    cand = observations.join(lp, (observations["stop_id"] == lp["stop_id"])
-                             & (observations["datetime_polling"] == lp["poll_time"]), "left_semi")
     best = F.min(F.struct(F.col("eta_seconds").isNull().alias("no_eta"), "eta_seconds", "bus_id", "destination",
                           F.col("datetime_polling").alias("poll_time")))
-    g = cand.groupBy("stop_id", "line_id").agg(best.alias("b"))
+    g = at_latest_poll(observations, latest).groupBy("stop_id", "line_id").agg(best.alias("b"))
     return g.select("stop_id", "line_id", "b.bus_id", "b.eta_seconds", "b.destination", "b.poll_time")
 
 

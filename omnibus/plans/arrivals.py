@@ -14,7 +14,7 @@ from omnibus.operators import arrivals as arr
 from omnibus.operators import board as brd
 from omnibus.plans.catalogue import Catalogue, build_catalogue
 from omnibus.schemas import BRONZE_V1, GOLD_V1, QUARANTINE, SILVER_OBSERVATIONS
-from omnibus.session import materialize, new_run_dir, stage
+from omnibus.session import Workspace, materialize, new_run_dir, stage
 from omnibus.sources import landing, sinks
 from omnibus.sources.tables import Tables
 
@@ -154,10 +154,24 @@ class V1Store:
         self.latest = f"{self.root}/latest_polls"
         self.gold = f"{self.root}/gold_stop_line_eta_latest"
 
+    def _read(self, spark: SparkSession, path: str, schema: T.StructType, day: str) -> DataFrame:
+        df = sinks.read_or_empty(spark, path, T.StructType(schema.fields + [T.StructField(day, T.DateType())]))
+        return df.select(*schema.fieldNames(), day)
+
+    def read_bronze(self, spark: SparkSession) -> DataFrame:
+        return self._read(spark, self.bronze, BRONZE_V1, "landing_date")
+
     def read_silver(self, spark: SparkSession) -> DataFrame:
-        stored = T.StructType(SILVER_OBSERVATIONS.fields + [T.StructField("poll_date", T.DateType())])
-        df = sinks.read_or_empty(spark, self.silver, stored)
-        return df.select(*SILVER_OBSERVATIONS.fieldNames(), "poll_date")
+        """All stored observations.  A row that landed late may come before one of the same key in
+        :data:`arr.ORDER`; both are stored then, and :func:`arr.first_observations` tells which counts."""
+        return self._read(spark, self.silver, SILVER_OBSERVATIONS, "poll_date")
+
+    def land(self, landed: DataFrame) -> int:
+        """Append responses that bronze lacks.  Copies of a response have one landing time, so only the
+        dates of the batch are compared."""
+        spark, dated = landed.sparkSession, landed.withColumn("landing_date", F.to_date("ingested_at"))
+        held = sinks.within(self.read_bronze(spark), "landing_date", dated)
+        return sinks.append_rows(sinks.append_new(dated, held, "ingest_id"), self.bronze, partition_by=["landing_date"])
 
 
 LATEST_SCHEMA = "request_stop_id int, ingest_id string, ingested_at timestamp, poll_time timestamp, payload_sha string"
@@ -168,32 +182,33 @@ def process_bronze_batch(spark: SparkSession, new_bronze: DataFrame, c: Catalogu
     """One scheduled step on a batch of new bronze rows: silver append (new keys only),
     quarantine append, latest-poll state update and a fresh gold snapshot.
 
-    Replaying a batch adds nothing: keys already stored are skipped everywhere.
+    Replaying a batch adds nothing: keys already stored are skipped everywhere.  Of silver, only the
+    dates that the batch or a stop's latest poll touches are read.
     """
-    resolved = materialize(_resolved(new_bronze, c), new_run_dir(spark, "resolved_items"))
-    q_old = sinks.read_or_empty(spark, store.quarantine, QUARANTINE)
-    rejects = arr.quarantine_rejects(new_bronze, resolved)
-    q_new = _anti_quarantine(rejects, q_old)
-    n_rej = sinks.append_rows(q_new, store.quarantine)
-
-    state = sinks.read_snapshot(spark, store.latest, LATEST_SCHEMA)
-    latest = sinks.overwrite_snapshot(brd.merge_latest(state, brd.latest_polls(new_bronze)), store.latest, allow_empty=True)
-
-    # Silver comes last: its newest poll is where the next run goes on, so a run that fails
-    # before this line is repeated in full.
-    silver = store.read_silver(spark)
-    batch = arr.dedupe_observations(arr.observation_candidates(resolved))
-    inserted = sinks.append_new(batch, silver, "_rk").withColumn("poll_date", F.to_date("datetime_polling"))
-    n_ins = sinks.append_rows(inserted, store.silver, partition_by=["poll_date"])
-
-    silver = store.read_silver(spark)
-    best = brd.best_arrival(silver, latest)
-    board = brd.eta_board(c.stop_lines, c.lines, latest, best, as_of, stale_s)
-    if keep_board_if_empty:
-        board = materialize(board, new_run_dir(spark, "board"))
-        if board.isEmpty():
-            return {"inserted": n_ins, "rejects": n_rej, "gold": None}
-    gold = sinks.overwrite_snapshot(board, store.gold)
+    with Workspace(spark, "arrivals") as work:
+        resolved = work.stage(_resolved(new_bronze, c), "resolved_items")
+        q_old = sinks.read_or_empty(spark, store.quarantine, QUARANTINE)
+        rejects = arr.quarantine_rejects(new_bronze, resolved)
+        n_rej = sinks.append_rows(_anti_quarantine(rejects, q_old), store.quarantine)
+
+        state = sinks.read_snapshot(spark, store.latest, LATEST_SCHEMA)
+        latest = sinks.overwrite_snapshot(brd.merge_latest(state, brd.latest_polls(new_bronze)), store.latest, allow_empty=True)
+
+        # Silver comes last: its newest poll is where the next run goes on, so a run that fails
+        # before this line is repeated in full.
+        found = arr.first_observations(arr.observation_candidates(resolved)).withColumn("poll_date", F.to_date("datetime_polling"))
+        batch = work.stage(found, "observations")
+        held = sinks.within(store.read_silver(spark), "poll_date", batch)
+        n_ins = sinks.append_rows(sinks.append_first(batch, held, "_rk", arr.ORDER), store.silver, partition_by=["poll_date"])
+
+        shown = sinks.within(store.read_silver(spark), "poll_date", latest.select(F.to_date("poll_time").alias("poll_date")))
+        best = brd.best_arrival(arr.first_observations(brd.at_latest_poll(shown, latest)), latest)
+        board = brd.eta_board(c.stop_lines, c.lines, latest, best, as_of, stale_s)
+        if keep_board_if_empty:
+            board = work.stage(board, "board")
+            if board.isEmpty():
+                return {"inserted": n_ins, "rejects": n_rej, "gold": None}
+        gold = sinks.overwrite_snapshot(board, store.gold)
     return {"inserted": n_ins, "rejects": n_rej, "gold": gold}
 
 
@@ -208,11 +223,13 @@ def run_transform(spark: SparkSession, folder: str, store: V1Store, c: Catalogue
                   stale_s: int = brd.STALE_S, lookback_s: int = 0) -> dict:
     """The scheduled transform: land, read polls newer than silver's high-water mark,
     process them, and audit the layers."""
-    t = Tables(spark, folder)
-    landed = landing.land_arrivals(t.api_responses)
-    bronze_old = sinks.read_or_empty(spark, store.bronze, BRONZE_V1)
-    sinks.append_rows(sinks.append_new(landed, bronze_old, "ingest_id"), store.bronze)
-    bronze = spark.read.parquet(store.bronze)
+    # What landed before bronze's newest response is there already; ties are settled by id.
+    responses, newest = Tables(spark, folder).api_responses, arr.high_water_mark(store.read_bronze(spark))
+    if newest is not None:
+        responses = responses.filter(F.col("ingested_at") >= F.lit(newest) - F.make_interval(secs=F.lit(lookback_s)))
+    with Workspace(spark, "landing") as work:
+        store.land(work.stage(landing.arrival_polls(responses), "landed"))
+    bronze = store.read_bronze(spark)
     wm = arr.high_water_mark(store.read_silver(spark))
     new = arr.incremental_polls(bronze, wm, lookback_s)
     out = process_bronze_batch(spark, new, c, store, as_of, stale_s)
@@ -224,9 +241,9 @@ def layer_counts(spark: SparkSession, store: V1Store) -> dict:
     silver = store.read_silver(spark)
     q = sinks.read_or_empty(spark, store.quarantine, QUARANTINE)
     counts = {
-        ("bronze", "rows"): sinks.read_or_empty(spark, store.bronze, BRONZE_V1).count(),
-        ("silver", "rows"): silver.count(),
-        ("silver", "duplicate_rk_groups"): silver.groupBy("_rk").count().filter("count > 1").count(),
+        ("bronze", "rows"): store.read_bronze(spark).count(),
+        ("silver", "rows"): silver.select("_rk").distinct().count(),
+        ("silver", "duplicate_rk_groups"): silver.groupBy("_rk", *arr.ORDER).count().filter("count > 1").count(),
         ("gold", "rows"): sinks.read_snapshot(spark, store.gold, GOLD_V1).count(),
     }
     for r in q.groupBy("reason").count().collect():

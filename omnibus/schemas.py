@@ -103,7 +103,8 @@ def _t(spec: str) -> T.StructType:
 BRONZE_V1 = _t("ingest_id string, ingested_at timestamp, endpoint string, request_stop_id int, "
                "request_key string, api_code string, api_description string, payload_json string")
 SILVER_OBSERVATIONS = _t("_rk string, stop_id int, line_id string, line_label string, bus_id string, "
-                         "destination string, eta_seconds int, datetime_polling timestamp, ingested_at timestamp")
+                         "destination string, eta_seconds int, datetime_polling timestamp, ingested_at timestamp, "
+                         "payload_sha string, ingest_id string, item_pos int")
 QUARANTINE = _t("ingest_id string, item_pos int, reason string, request_key string, ingested_at timestamp, "
                 "line_label string")
 STOPS_DIM = _t("stop_id int, stop_name string, stop_lat double, stop_lon double, direction_text string, "

@@ -53,6 +53,23 @@ def stage(df: DataFrame, name: str, rows_per_file: int = 0) -> DataFrame:
     return materialize(df, new_run_dir(df.sparkSession, name), rows_per_file)
 
 
+class Workspace:
+    """A folder of its own under the shared work root for one step's intermediates, removed at the end of the ``with`` block."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.root = spark, new_run_dir(spark, name)
+
+    def stage(self, df: DataFrame, name: str) -> DataFrame:
+        return materialize(df, f"{self.root}/{name}")
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *failure) -> None:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.root)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 _SHIPPED: set[str] = set()
 
 

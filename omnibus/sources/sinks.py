@@ -98,6 +98,23 @@ def append_new(batch: DataFrame, target: DataFrame, key: list[str] | str) -> Dat
     return batch.dropDuplicates(key).join(target.select(*key), key, "left_anti")
 
 
+def append_first(batch: DataFrame, target: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """Rows of ``batch`` (one per key) that ``target`` lacks, or holds only later ones of by ``order``.
+
+    With these rows appended, the first row of each key is the same for any split into batches.
+    """
+    held = target.select(F.col(key).alias("_key"), F.struct(*order).alias("_order"))
+    return batch.join(held, (batch[key] == held["_key"]) & (held["_order"] <= F.struct(*[batch[c] for c in order])), "left_anti")
+
+
+def within(table: DataFrame, column: str, rows: DataFrame) -> DataFrame:
+    """The part of a table whose partition ``column`` has a value that occurs in ``rows``.
+
+    The values (dates of one batch) become constants, so other partitions are not even listed.
+    """
+    return table.filter(F.col(column).isin([r[0] for r in rows.select(column).distinct().collect()]))
+
+
 def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
     """Append ``df`` to the Parquet table at ``path``; returns the number of rows written.
 

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from omnibus.operators import board as brd
 from omnibus.plans.arrivals import V1Store, process_bronze_batch
 from omnibus.plans.catalogue import Catalogue, build_catalogue
-from omnibus.schemas import BRONZE_V1, GOLD_V1
-from omnibus.session import materialize, new_run_dir
+from omnibus.schemas import GOLD_V1
+from omnibus.session import Workspace, materialize, new_run_dir
 from omnibus.sources import landing, sinks
 from omnibus.sources.tables import Tables
 
@@ -55,12 +55,12 @@ def catalogue_at(spark: SparkSession, t: Tables, path: str) -> Catalogue:
 def arrivals_batch(c: Catalogue, store: V1Store, as_of, stale_s: int):
     def run(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        landed = materialize(landing.land_arrivals(batch), new_run_dir(spark, f"batch-{epoch_id}"))
-        stored = sinks.read_or_empty(spark, store.bronze, BRONZE_V1)
-        sinks.append_rows(sinks.append_new(landed, stored, "ingest_id"), store.bronze)
-        # All that landed, not only what is new to bronze: a batch that failed after the line
-        # above comes again, and every later table skips the keys that it holds.
-        process_bronze_batch(spark, landed, c, store, as_of, stale_s, keep_board_if_empty=True)
+        with Workspace(spark, f"batch-{epoch_id}") as work:
+            landed = work.stage(landing.land_arrivals(batch), "landed")
+            store.land(landed)
+            # All that landed, not only what is new to bronze: a batch that failed after the line
+            # above comes again, and every later table skips the keys that it holds.
+            process_bronze_batch(spark, landed, c, store, as_of, stale_s, keep_board_if_empty=True)
     return run
 
 

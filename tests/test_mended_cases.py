@@ -22,7 +22,8 @@ from tests.helpers import rows_of
 
 def test_json_validity(spark):
     use_utc(spark)
-    texts = {'{"code":"00","a":1,"a":2}': True, '{"code":"00"} x': False, '{"code":"00"},{}': False, "": False, "null": True, '{"code":': False, None: False}
+    texts = {'{"code":"00","a":1,"a":2}': True, '{"code":"00"} x': False, '{"code":"00"},{}': False, "": False, "null": True, '{"code":': False, None: False,
+             '{"code":"00"}]': False, '{"code":"00"}] junk': False, '{"code":"00"}}': False, "1,2": False, "[1,2]": True, " 1 ": True, "{'code':'00'}": False, '{"a":NaN}': False}
     df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", is_json("t").alias("ok"), envelope_head("t").alias("h"))
     rows = df.collect()
     assert {r.t: r.ok for r in rows} == texts and {r.t: r.h.valid for r in rows} == texts

@@ -3,10 +3,12 @@
 import json
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from omnibus.operators.arrivals import first_observations
 from omnibus.plans import arrivals as batch_jobs
 from omnibus.plans.v4 import gold_board_v4
 from omnibus.schemas import GOLD_V4
@@ -79,3 +81,31 @@ def test_a_bus_has_no_place_without_two_numbers(spark):
     polls = spark.createDataFrame([("a", json.dumps({"data": [{"Arrive": items}]})), ("b", "{}")], "ingest_id string, payload_json string")
     found = {r.item_pos: (r.bus_lat, r.bus_lon) for r in bus_places(polls).collect() if r.ingest_id == "a"}
     assert found == {0: (None, None), 1: (None, None), 2: (None, None), 3: (40.4, -3.7), 4: (None, None), 5: (None, None)}
+
+
+@pytest.mark.parametrize("turned", [False, True])
+def test_silver_is_the_same_for_any_order_of_tied_responses(spark, sf0001, tmp_path, turned):
+    """Two responses that landed at once and tell of one bus at one time, in separate batches."""
+    log = pq.read_table(os.path.join(sf0001, "api_responses.parquet"))
+    rows = [r for r in log.to_pylist() if r["resource_kind"] == "arrives" and r["http_status"] == 200 and '"estimateArrive": 1' in r["body"].replace(":1", ": 1")]
+    body = json.loads(next(r["body"] for r in rows if r["body"].endswith("}")))
+    for item in body["data"][0]["Arrive"]:
+        item["estimateArrive"] = 101
+    other = json.loads(json.dumps(body))
+    for item in other["data"][0]["Arrive"]:
+        item["estimateArrive"] = 102
+    tied = [{**rows[0], "ingest_id": name, "body": json.dumps(b)} for name, b in (("made-up-1", body), ("made-up-2", other))]
+    tables = tmp_path / "tables"
+    os.makedirs(tables / "api_responses.parquet")
+    for name in os.listdir(sf0001):
+        if name != "api_responses.parquet":
+            os.symlink(os.path.join(sf0001, name), tables / name)
+    for n, row in enumerate(reversed(tied) if turned else tied):
+        path = tables / "api_responses.parquet" / f"part-{n}.parquet"
+        pq.write_table(pa.Table.from_pylist([row], log.schema), path)
+        os.utime(path, (1000 + n, 1000 + n))
+    board = stream_arrivals(spark, str(tables), root=str(tmp_path / "stream"), max_files_per_trigger=1)
+    stored = batch_jobs.V1Store(str(tmp_path / "stream" / "tables")).read_silver(spark)
+    want = batch_jobs.arrival_observations(spark, str(tables))
+    assert want.count() and rows_of(first_observations(stored), want.columns) == rows_of(want)
+    assert rows_of(board) == rows_of(batch_jobs.transform_v1(spark, str(tables)))
