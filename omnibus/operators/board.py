@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from omnibus.functions.time import envelope_time
-from omnibus.operators.gaps import exact_median, successive_gaps
+from omnibus.operators.gaps import chunk_gaps, counted_gaps, exact_median, successive_gaps
 
 AS_OF = _dt.datetime(2026, 3, 30, 0, 0, 0, tzinfo=_dt.timezone.utc)
 STALE_S = 180
 MIN_SAMPLES = 20
 BUCKET_S = 60
+HEADWAY_KEY = ["line_id", "window"]
 
 
 def ts_lit(value) -> Column:
@@ -126,8 +127,7 @@ def headway_observations(facts: DataFrame, bucket_s: int = BUCKET_S) -> DataFram
              .agg(F.min("t").alias("t")))
 
 
-def _headway_table(obs: DataFrame, lines: DataFrame, freq: DataFrame, min_samples: int) -> DataFrame:
-    sizes = obs.groupBy("line_id", "window").agg(F.count("*").alias("n_obs"))
+def _headway_table(sizes: DataFrame, lines: DataFrame, freq: DataFrame, min_samples: int) -> DataFrame:
     per = sizes.join(freq, ["line_id", "window"], "left")
     per = per.withColumn("freq", F.when(F.col("n_obs") >= min_samples, F.col("freq_s") / 60.0))
     wide = per.groupBy("line_id").agg(
@@ -153,9 +153,13 @@ def observed_headway(facts: DataFrame, lines: DataFrame, min_samples: int = MIN_
 
 def measured_headway(obs: DataFrame, lines: DataFrame, min_samples: int = MIN_SAMPLES, chunk_s: int = 3600) -> DataFrame:
     """The result of :func:`observed_headway` from the rows of :func:`headway_observations`."""
-    gaps = successive_gaps(obs, ["line_id", "window"], "t", chunk_s)
-    med = exact_median(gaps, ["line_id", "window"]).select("line_id", "window", F.col("median").alias("freq_s"))
-    return _headway_table(obs, lines, med, min_samples)
+    return headway_of_chunks(chunk_gaps(obs, HEADWAY_KEY, "t", chunk_s), lines, min_samples)
+
+
+def headway_of_chunks(chunks: DataFrame, lines: DataFrame, min_samples: int = MIN_SAMPLES) -> DataFrame:
+    """The same from the observations' :func:`chunk_gaps`: a few rows per line and hour instead of one per bus."""
+    med = exact_median(counted_gaps(chunks, HEADWAY_KEY), HEADWAY_KEY, times="n").select(*HEADWAY_KEY, F.col("median").alias("freq_s"))
+    return _headway_table(chunks.groupBy(*HEADWAY_KEY).agg(F.sum("n").alias("n_obs")), lines, med, min_samples)
 
 
 def approx_observed_headway(facts: DataFrame, lines: DataFrame, min_samples: int = MIN_SAMPLES,
@@ -166,4 +170,4 @@ def approx_observed_headway(facts: DataFrame, lines: DataFrame, min_samples: int
     gaps = successive_gaps(obs, ["line_id", "window"], "t", chunk_s)
     med = (gaps.groupBy("line_id", "window")
                .agg(F.percentile_approx(F.col("gap").cast("double"), 0.5, accuracy).alias("freq_s")))
-    return _headway_table(obs, lines, med, min_samples)
+    return _headway_table(obs.groupBy("line_id", "window").agg(F.count("*").alias("n_obs")), lines, med, min_samples)

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from omnibus.operators.arrivals import first_observations
 from omnibus.plans import arrivals as batch_jobs
-from omnibus.plans.v4 import gold_board_v4
+from omnibus.plans.v4 import gold_board_v4, silver_arrives_v4
 from omnibus.schemas import GOLD_V4
 from omnibus.streaming.arrivals import stream_arrivals
-from omnibus.streaming.live_board import bus_places, stream_board
+from omnibus.streaming.live_board import bus_places, stored_facts, stream_board
 from tests.helpers import rows_of
 
 
@@ -56,6 +56,8 @@ def test_live_board_equals_the_batch_board_for_any_split(spark, sf0001, split_lo
     want = rows_of(gold_board_v4(spark, sf0001), GOLD_V4.fieldNames())
     board = stream_board(spark, sf0001, root=root, source=str(src), max_files_per_trigger=2)
     assert rows_of(board, GOLD_V4.fieldNames()) == want
+    silver = silver_arrives_v4(spark, sf0001)
+    assert rows_of(stored_facts(spark, f"{root}/tables/silver_arrives")) == rows_of(silver)
 
     places = {}
     for row in spark.read.parquet(f"{sf0001}/api_responses.parquet").filter("resource_kind = 'arrives'").collect():
@@ -73,6 +75,7 @@ def test_live_board_equals_the_batch_board_for_any_split(spark, sf0001, split_lo
     os.makedirs(src / "again")
     pq.write_table(first, src / "again" / "part.parquet")       # the first quarter lands again, after a restart
     assert rows_of(stream_board(spark, sf0001, root=root, source=str(src))) == rows_of(board)
+    assert spark.read.parquet(f"{root}/tables/silver_arrives").count() == silver.count()
 
 
 def test_a_bus_has_no_place_without_two_numbers(spark):
