@@ -165,7 +165,7 @@ def line_stop_lists(responses: DataFrame) -> DataFrame:
         F.col("d.nameA").alias("name_a"), F.col("d.nameB").alias("name_b"),
         strip(F.col("d.path")).try_cast("int").alias("path"),
         F.posexplode(F.col("d.stops")).alias("list_pos", "s"),
-    ).select("*", strip(F.col("s.stop")).alias("stop_id"), F.col("s.name").alias("list_name"),
+    ).select("*", F.col("s.stop").alias("stop_id"), F.col("s.name").alias("list_name"),
              F.col("s.postalAddress").alias("postal_address")).drop("s")
 
 
@@ -186,7 +186,7 @@ def seed_served_stops(responses: DataFrame, gtfs_stops: DataFrame, all_stops: bo
                       .groupBy("sid").agg(F.min("nm").alias("gtfs_name"))
                       .join(pts.groupBy(F.col("stop_id").alias("sid")).agg(F.bool_or("in_scope").alias("in_scope")),
                             "sid", "left"))
-    rows = lists.join(gtfs, F.col("stop_id") == F.col("sid"), "left")
+    rows = lists.join(gtfs, strip(F.col("stop_id")) == F.col("sid"), "left")
     if not all_stops:
         rows = rows.filter(F.coalesce(F.col("in_scope"), F.lit(False)))
     best = F.min(F.struct("list_pos", "line_label", "name_a", "name_b", "gtfs_name", "list_name"))
@@ -211,8 +211,8 @@ def enrich_stops(stops: DataFrame, responses: DataFrame) -> DataFrame:
     op = (line_stop_lists(responses).withColumn("sid", stop_int(F.col("stop_id")))
           .filter(F.col("sid").isNotNull())
           .groupBy("sid")
-          .agg(F.min(F.struct((-F.unix_micros("ingested_at")).alias("k"), F.col("list_name").alias("n"),
-                              F.col("postal_address").alias("a"))).alias("b"))
+          .agg(F.min(F.struct((-F.unix_micros("ingested_at")).alias("k"), F.col("list_name").isNull().alias("unnamed"),
+                              F.col("list_name").alias("n"), F.col("postal_address").alias("a"))).alias("b"))
           .select(F.col("sid").alias("stop_id"), F.col("b.n").alias("op_name"), F.col("b.a").alias("address")))
     j = stops.join(op, "stop_id", "left")
     return j.select(

@@ -57,18 +57,26 @@ def clip_polylines(polylines: DataFrame, centre=(CENTRE_LAT, CENTRE_LON),
 
 def thin_points(points: Column, tolerance: float = TOLERANCE_DEG) -> Column:
     """Keep a point when lon or lat moves more than ``tolerance`` from the last kept point;
-    both ends always kept; two points or fewer unchanged."""
-    tol = F.lit(tolerance)
-    first = F.array(F.element_at(points, 1))
-
-    def step(acc, p):
-        last = F.element_at(acc, -1)
-        moved = (F.abs(p["lon"] - last["lon"]) > tol) | (F.abs(p["lat"] - last["lat"]) > tol)
-        return F.when(moved, F.concat(acc, F.array(p))).otherwise(acc)
-
-    kept = F.aggregate(F.slice(points, 2, F.greatest(F.size(points) - 1, F.lit(1))), first, step)
-    tail = F.element_at(points, -1)
-    ended = F.when(F.element_at(kept, -1) == tail, kept).otherwise(F.concat(kept, F.array(tail)))
+    both ends always kept; two points or fewer unchanged.
+
+    The line is walked in blocks of about the root of its length.  Adding to an array copies it, so one
+    array for the whole line would take time with the square of its length.
+    """
+    none, width = F.slice(points, 1, 0), F.ceil(F.sqrt(F.size(points))).cast("int")
+
+    def walk(state: Column, p: Column) -> Column:
+        moved = (F.abs(p["lon"] - state["last"]["lon"]) > tolerance) | (F.abs(p["lat"] - state["last"]["lat"]) > tolerance)
+        return F.when(moved, F.struct(p.alias("last"), F.concat(state["kept"], F.array(p)).alias("kept"))).otherwise(state)
+
+    def walk_block(done: Column, start: Column) -> Column:
+        begin = F.struct(F.element_at(done, -1)["last"].alias("last"), none.alias("kept"))
+        return F.concat(done, F.array(F.aggregate(F.slice(points, start, width), begin, walk)))
+
+    first = F.element_at(points, 1)
+    blocks = F.aggregate(F.sequence(F.lit(2), F.size(points), width), F.array(F.struct(first.alias("last"), F.array(first).alias("kept"))), walk_block)
+    end = F.element_at(points, -1)
+    ended = F.transform(F.array(F.flatten(F.transform(blocks, lambda b: b["kept"]))),
+                        lambda kept: F.when(F.element_at(kept, -1) == end, kept).otherwise(F.concat(kept, F.array(end))))[0]
     return F.when(F.size(points) <= 2, points).otherwise(ended)
 
 

@@ -94,14 +94,20 @@ def two_slot_eta(spark: SparkSession, folder: str) -> DataFrame:
     return brd.two_slot_eta(poll_facts_of(Tables(spark, folder)))
 
 
+def sightings_of(t: Tables) -> DataFrame:
+    """The buses seen in the folder's responses, with no more columns than headways need."""
+    _, items = _items_with_direction(t, landing.arrival_polls(t.api_responses))
+    return fct.bus_sightings(items, seed_of(t), _calendar(t))
+
+
 def observed_headway(spark: SparkSession, folder: str, min_samples: int = brd.MIN_SAMPLES) -> DataFrame:
     t = Tables(spark, folder)
-    return brd.observed_headway(poll_facts_of(t), seed_of(t), min_samples)
+    return brd.observed_headway(sightings_of(t), seed_of(t), min_samples)
 
 
 def approx_observed_headway(spark: SparkSession, folder: str, min_samples: int = brd.MIN_SAMPLES) -> DataFrame:
     t = Tables(spark, folder)
-    return brd.approx_observed_headway(poll_facts_of(t), seed_of(t), min_samples)
+    return brd.approx_observed_headway(sightings_of(t), seed_of(t), min_samples)
 
 
 def flatten_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,7 +179,7 @@ def seeded_line_alerts(t: Tables, as_of=brd.AS_OF) -> DataFrame:
 def seeded_line_frequency(spark: SparkSession, t: Tables, as_of=brd.AS_OF) -> DataFrame:
     """Observed frequency of every seeded line and the day type of ``as_of``."""
     seed = seed_of(t)
-    freq = brd.observed_headway(poll_facts_of(t), seed)
+    freq = brd.observed_headway(sightings_of(t), seed)
     return (seed.select("line_id", "line_label").join(freq, "line_id", "left")
                 .crossJoin(F.broadcast(as_of_day_type(spark, _calendar(t), as_of))))
 

@@ -1,7 +1,8 @@
-"""Clip and thin against plain-Python walks over random polylines."""
+"""Clipping against a plain-Python walk over random polylines, and thinning by its rule."""
 
 import math
 import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -29,18 +30,6 @@ def clip_walk(points, r=1.2):
     return out if len(out) >= 2 else points
 
 
-def thin_walk(points, tol=0.00005):
-    if len(points) <= 2:
-        return points
-    kept = [points[0]]
-    for p in points[1:]:
-        if abs(p[0] - kept[-1][0]) > tol or abs(p[1] - kept[-1][1]) > tol:
-            kept.append(p)
-    if kept[-1] != points[-1]:
-        kept.append(points[-1])
-    return kept
-
-
 def random_lines(seed=3, n=60):
     rnd = random.Random(seed)
     lines = []
@@ -75,13 +64,30 @@ def test_clip_matches_walk(spark):
         assert got[s].clipped == (want != pts)
 
 
-def test_thin_matches_walk_and_keeps_ends(spark):
-    lines = random_lines(seed=11)
-    got = {r.shape_id: r for r in geo.thin_polylines(frame(spark, lines)).collect()}
+def test_thinned_lines_keep_what_moved(spark, tol=0.00005):
+    """Both ends stay, every other kept point lies apart from the one kept before it, and no dropped point does."""
+    lines = [(s, list(dict.fromkeys(pts))) for s, pts in random_lines(seed=11)]         # no point twice, so places are clear
+    got = {r.shape_id: pairs(r) for r in geo.thin_polylines(frame(spark, lines)).collect()}
+    dropped = 0
     for s, pts in lines:
-        out = pairs(got[s])
-        assert out == thin_walk(pts), s
-        assert out[0] == pts[0] and out[-1] == pts[-1]
+        places = [pts.index(p) for p in got[s]]
+        assert places == sorted(set(places)) and places[0] == 0 and places[-1] == len(pts) - 1
+        if len(pts) <= 2:
+            assert got[s] == pts
+            continue
+        for i, j in zip(places, places[1:]):
+            far = [k for k in range(i + 1, j + 1) if max(abs(pts[k][0] - pts[i][0]), abs(pts[k][1] - pts[i][1])) > tol]
+            assert far == [j] or (not far and j == len(pts) - 1), s
+            dropped += j - i - 1
+    assert dropped
+
+
+def test_a_long_line_is_thinned_quickly(spark):
+    points = "transform(sequence(1, 100000), i -> named_struct('lon', i * 0.0001D, 'lat', 40D))"
+    long = spark.range(1).selectExpr("'long' as shape_id", "100000 as n_points", f"{points} as points")
+    began = time.time()
+    assert geo.thin_polylines(long).first().n_points == 100_000
+    assert time.time() - began < 60             # about two seconds; minutes with one growing array
 
 
 def test_build_orders_numerically_and_drops_bad_points(spark):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from omnibus.functions.json import envelope_head, is_json
 from omnibus.functions.text import fold_accents
-from omnibus.operators import alerts, lookups, messages
+from omnibus.operators import alerts, catalogue, lookups, messages
 from omnibus.plans import arrivals as batch_jobs
 from omnibus.plans import v4
 from omnibus.session import use_utc
@@ -115,3 +115,12 @@ def test_alert_stream_equals_snapshot(spark, sf0001, many_files, tmp_path):
     alert_stream.stream_alerts(spark, many_files, root=str(tmp_path))
     stored = read_snapshot(spark, f"{tmp_path}/silver_alerts")
     assert rows_of(stored) == rows_of(v4.silver_alerts_v4(spark, sf0001), stored.columns)
+
+
+def test_stop_ids_stay_as_listed(spark):
+    body = json.dumps({"code": "00", "data": [{"line": "1", "label": "1", "nameA": "a", "nameB": "b", "path": path, "stops": [
+        {"stop": " 73", "name": "x", "postalAddress": "y"}]} for path in "12"]})           # made up
+    log = spark.createDataFrame([("i", "line_stops", "1:1", 200, body)], "ingest_id string, resource_kind string, resource_key string, http_status int, body string")
+    stops = spark.createDataFrame([("73", "Sol", "40.41862", "-3.70107")], "stop_id string, stop_name string, stop_lat string, stop_lon string")
+    found = catalogue.seed_served_stops(log.withColumn("ingested_at", F.lit("2026-03-23").cast("timestamp")), stops).collect()
+    assert {(r.stop_id, r.stop_name) for r in found} == {(" 73", "Sol")} and len(found) == 2
