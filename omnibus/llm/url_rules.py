@@ -48,17 +48,23 @@ def tokens(url: Column) -> Column:
 def mine_rules(labelled: DataFrame, least_urls: int = 10, confidence: float = 0.8) -> DataFrame:
     """Rules (``tokens``, ``key``, ``confidence``) from URLs with a boolean ``bad``.
 
-    A combination needs ``least_urls`` bad URLs, however many there are in all.  Tokens that
-    occur in exactly the same URLs are mined as one, as each of their combinations says the same;
-    else a long URL that is often repeated would have a combination for each subset of its tokens.
+    A combination needs ``least_urls`` bad URLs, however many there are in all.  A token that implies a
+    bad page alone is a rule, and no longer ones with it are mined, as they could only block the same
+    URLs; neither are tokens of too few bad URLs.  Of the rest, tokens that occur in exactly the same
+    URLs are mined as one, as each of their combinations says the same.  So URLs that share many tokens
+    don't give a combination for each subset of them.
+
     ``tokens`` lists such sets, and a URL fits that has a token of each.  There is a row for every
     token of the rarest set, as ``key``.
     """
     urls = labelled.where("url is not null and bad is not null").select(F.monotonically_increasing_id().alias("row"), "url", "bad")
     single = urls.select("row", "bad", F.explode(tokens(F.col("url"))).alias("token"))
-    counts = single.groupBy("token").agg(F.count("row").alias("n"), F.sum(F.xxhash64("row").cast("decimal(20,0)")).alias("rows"))
-    sets = stage(counts.where(F.col("n") >= least_urls).groupBy("n", "rows").agg(F.collect_list("token").alias("same"))
-                 .select("n", "same", F.array_min("same").alias("token")), "url-tokens")
+    counts = stage(single.groupBy("token").agg(F.count("row").alias("n"), F.count_if("bad").alias("n_bad"),
+                                               F.sum(F.xxhash64("row").cast("decimal(20,0)")).alias("rows"))
+                   .where(F.col("n_bad") >= least_urls).withColumn("confidence", F.col("n_bad") / F.col("n")), "url-tokens")
+    alone = counts.where(F.col("confidence") >= confidence).select(F.array(F.array("token")).alias("tokens"), F.col("token").alias("key"), "confidence")
+    sets = stage(counts.where(F.col("confidence") < confidence).groupBy("n", "rows").agg(F.collect_list("token").alias("same"))
+                 .select("n", "same", F.array_min("same").alias("token")), "url-token-sets")
     label = F.when(F.max("bad"), F.array(F.lit(BAD))).otherwise(F.array().cast("array<string>"))
     baskets = stage(single.join(sets.select("token"), "token", "left_semi").groupBy("row").agg(
         F.concat(F.collect_list("token"), label).alias("items")).select("items"), "url-baskets")
@@ -68,9 +74,9 @@ def mine_rules(labelled: DataFrame, least_urls: int = 10, confidence: float = 0.
     bad = F.max(F.when(F.array_contains("items", BAD), F.col("freq")))
     rules = (found.groupBy(F.array_sort(F.array_remove("items", BAD)).alias("rule")).agg((bad / F.max("freq")).alias("confidence"))
              .where((F.col("confidence") >= confidence) & (F.size("rule") > 0)))
-    return (rules.withColumn("token", F.explode("rule")).join(sets, "token").groupBy("rule", "confidence")
-            .agg(F.collect_list("same").alias("tokens"), F.min(F.struct("n", "same"))["same"].alias("rarest"))
-            .select("tokens", F.explode("rarest").alias("key"), "confidence"))
+    return alone.unionByName(rules.withColumn("token", F.explode("rule")).join(sets, "token").groupBy("rule", "confidence")
+                             .agg(F.collect_list("same").alias("tokens"), F.min(F.struct("n", "same"))["same"].alias("rarest"))
+                             .select("tokens", F.explode("rarest").alias("key"), "confidence"))
 
 
 def judged(pages: DataFrame, labelled: DataFrame, rules: Rules = (), **mining) -> DataFrame:

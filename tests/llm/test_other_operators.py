@@ -46,6 +46,18 @@ def test_url_rules_of_a_large_table(spark):
     assert [r.verdict for r in sorted(found)] == list(asked.values())
 
 
+def test_urls_that_share_many_tokens(spark):
+    """Forty tracking parameters on each bad URL, of which one is missing here and there (made up)."""
+    urls = [("http://x.net/?" + "&".join(f"p{k}" for k in range(40) if k != i % 41), True) for i in range(200)]
+    urls += [(f"http://x.net/{w}/{i}", i % 2 == 0) for i in range(60) for w in ("a", "b")]
+    urls += [("http://x.net/a/b", True)] * 40 + [(f"http://x.net/news/{i}", False) for i in range(200)]
+    pages = spark.createDataFrame([(1, "http://y.net/p7"), (2, "http://y.net/a"), (3, "http://y.net/a/b"), (4, "http://y.net/p41")], "page_id long, url string")
+    mined = url_rules.mine_rules(spark.createDataFrame(urls, "url string, bad boolean"))
+    assert mined.count() < 100
+    found = url_rules.judged(pages, spark.createDataFrame(urls, "url string, bad boolean")).collect()
+    assert [r.verdict for r in sorted(found)] == ["block", "allow", "block", "allow"]
+
+
 PIECES = st.lists(st.sampled_from(["[INST]", "[/INST]", "</s>", "<s>", "[ROLE]", "[/ROLE]", "\\", "[", "<", "/", "s>", "INST]", "[\\INST]", "a", "\n", "é"]), max_size=8).map("".join)
 
 
