@@ -166,12 +166,12 @@ class V1Store:
         :data:`arr.ORDER`; both are stored then, and :func:`arr.first_observations` tells which counts."""
         return self._read(spark, self.silver, SILVER_OBSERVATIONS, "poll_date")
 
-    def land(self, landed: DataFrame) -> int:
-        """Append responses that bronze lacks.  Copies of a response have one landing time, so only the
-        dates of the batch are compared."""
-        spark, dated = landed.sparkSession, landed.withColumn("landing_date", F.to_date("ingested_at"))
-        held = sinks.within(self.read_bronze(spark), "landing_date", dated)
-        return sinks.append_rows(sinks.append_new(dated, held, "ingest_id"), self.bronze, partition_by=["landing_date"])
+    def land(self, landed: DataFrame, responses: DataFrame) -> int:
+        """Append landed polls that bronze lacks.  Copies of a response have one landing time, so only the
+        dates of the batch are compared; they are read from ``responses``, without looking at a body."""
+        day = F.to_date("ingested_at").alias("landing_date")
+        held = sinks.within(self.read_bronze(landed.sparkSession), "landing_date", responses.select(day))
+        return sinks.append_rows(sinks.append_new(landed.select("*", day), held, "ingest_id"), self.bronze, partition_by=["landing_date"])
 
 
 LATEST_SCHEMA = "request_stop_id int, ingest_id string, ingested_at timestamp, poll_time timestamp, payload_sha string"
@@ -227,8 +227,7 @@ def run_transform(spark: SparkSession, folder: str, store: V1Store, c: Catalogue
     responses, newest = Tables(spark, folder).api_responses, arr.high_water_mark(store.read_bronze(spark))
     if newest is not None:
         responses = responses.filter(F.col("ingested_at") >= F.lit(newest) - F.make_interval(secs=F.lit(lookback_s)))
-    with Workspace(spark, "landing") as work:
-        store.land(work.stage(landing.arrival_polls(responses), "landed"))
+    store.land(landing.arrival_polls(responses), responses)
     bronze = store.read_bronze(spark)
     wm = arr.high_water_mark(store.read_silver(spark))
     new = arr.incremental_polls(bronze, wm, lookback_s)

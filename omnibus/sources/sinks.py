@@ -31,6 +31,9 @@ def create_tables(spark: SparkSession, root: str, model: str = "v1") -> dict[str
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        return False            # asked first, as Spark logs each failed read as an error
     try:
         spark.read.parquet(path).schema
         return True

@@ -57,7 +57,7 @@ def arrivals_batch(c: Catalogue, store: V1Store, as_of, stale_s: int):
         spark = batch.sparkSession
         with Workspace(spark, f"batch-{epoch_id}") as work:
             landed = work.stage(landing.land_arrivals(batch), "landed")
-            store.land(landed)
+            store.land(landed, landed)
             # All that landed, not only what is new to bronze: a batch that failed after the line
             # above comes again, and every later table skips the keys that it holds.
             process_bronze_batch(spark, landed, c, store, as_of, stale_s, keep_board_if_empty=True)
