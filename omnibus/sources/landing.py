@@ -2,18 +2,37 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from omnibus.functions.ids import stop_int
 from omnibus.functions.json import envelope_heads
+from omnibus.session import stage
 
 TIMEZONE_NOTE = "Europe/Madrid"
+REPEATS_IN_MEMORY = 500_000    # repeated ids that are sent to every task, about 100 MB
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
-    """Captured responses with exact repeats removed (rows sharing an ``ingest_id`` are copies)."""
-    return responses.dropDuplicates(["ingest_id"])
+    """Captured responses with exact repeats removed (rows sharing an ``ingest_id`` are copies).
+
+    Rows read from files are told apart by file and row number, so only ids are shuffled, never a body;
+    the few ids that repeat then say which rows stay.  Rows of another origin (a stream's batch) have no
+    such place and are shuffled whole.
+    """
+    try:
+        placed = responses.select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias("_place"))
+    except AnalysisException as e:
+        if not (e.getCondition() or "").startswith("UNRESOLVED_COLUMN"):
+            raise
+        return responses.dropDuplicates(["ingest_id"])
+    repeated = stage(placed.groupBy(F.col("ingest_id").alias("_id")).agg(F.min("_place").alias("_first"), F.count("*").alias("_n"))
+                     .filter("_n > 1").drop("_n"), "repeated-ids")
+    if repeated.count() <= REPEATS_IN_MEMORY:
+        repeated = F.broadcast(repeated)
+    kept = placed.join(repeated, F.col("ingest_id").eqNullSafe(F.col("_id")), "left").filter("_first is null or _place = _first")
+    return kept.select(responses.columns)
 
 
 def _with_envelope_code(df: DataFrame, body: str) -> DataFrame:
@@ -56,7 +75,7 @@ def arrival_polls(responses: DataFrame) -> DataFrame:
 def land_arrivals(responses: DataFrame) -> DataFrame:
     """v1 bronze: every arrival call that did not fail, including empty arrival lists and
     bodies that are not JSON (those are left for quarantine)."""
-    return distinct_responses(arrival_polls(responses))
+    return arrival_polls(distinct_responses(responses.filter(F.col("resource_kind") == "arrives")))
 
 
 def failed_arrival_calls(responses: DataFrame) -> DataFrame:

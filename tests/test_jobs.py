@@ -8,6 +8,7 @@ from omnibus.operators import board, gaps, geometry
 from omnibus.operators.catalogue import lines_missing_a_path
 from omnibus.plans import arrivals, v4
 from omnibus.plans import geometry as routes
+from omnibus.sources import landing
 from tests.helpers import rows_of
 
 
@@ -70,3 +71,15 @@ def test_exported_routes_are_the_longest(spark, sf0001):
 def test_lines_with_one_path(spark):
     lists = spark.createDataFrame([("1", 1), ("1", 2), ("2", 1), ("2", 1)], "line_id string, path int")
     assert [r.line_id for r in lines_missing_a_path(None, lists).collect()] == ["2"]
+
+
+def test_repeats_go_without_shuffling_bodies(spark, sf0001):
+    """Each id once, as with a plain comparison, from files and from rows that lie in none."""
+    log = spark.read.parquet(f"{sf0001}/api_responses.parquet")
+    found = landing.distinct_responses(log)
+    ids = [r[0] for r in log.select("ingest_id").collect()]
+    assert sorted(r[0] for r in found.select("ingest_id").collect()) == sorted(set(ids)) and len(set(ids)) < len(ids)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan and found.columns == log.columns
+    rows = spark.createDataFrame([("a", "x"), ("a", "x"), (None, "y"), (None, "y")], "ingest_id string, body string")
+    assert landing.distinct_responses(rows).count() == 2
