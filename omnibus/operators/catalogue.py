@@ -6,7 +6,6 @@ import datetime as _dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from omnibus.functions.geo import CENTRE_LAT, CENTRE_LON, SCOPE_RADIUS_M, haversine_m, within
 from omnibus.functions.ids import blank_to_null, decimal_text, stop_int, strip

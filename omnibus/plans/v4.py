@@ -8,7 +8,6 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from omnibus.functions.time import local_date
 from omnibus.operators import alerts as alr
 from omnibus.operators import arrivals as arr
 from omnibus.operators import board as brd

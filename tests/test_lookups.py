@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from omnibus.operators import catalogue as cat
 from omnibus.operators import lookups as lk
