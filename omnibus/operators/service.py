@@ -45,9 +45,8 @@ def stop_departures_by_hour(observed: DataFrame, polls: DataFrame) -> DataFrame:
     return j.select(*key, "n_buses", "n_days", F.when(F.col("n_days") > 0, F.col("_bus_days") / F.col("n_days")).alias("buses_per_day"))
 
 
-def eta_reliability(observations: DataFrame) -> DataFrame:
-    """Per line and minutes ahead, how many seconds the bus came before (negative: after) the
-    time told: the number of estimates, their exact median and mean absolute error.
+def followed_approaches(observations: DataFrame) -> DataFrame:
+    """The polls of every bus that was followed to a stop, with ``t``, the time told (``due``) and the last poll.
 
     One bus at one stop is followed poll by poll, so a window holds one bus's polls, not a
     stop's or a line's.  A leap of the due time by over ten minutes begins another approach; an
@@ -61,7 +60,13 @@ def eta_reliability(observations: DataFrame) -> DataFrame:
     leap = F.coalesce(F.col("due") - F.lag("due").over(in_time) > NEW_APPROACH_S, F.lit(True))
     told = told.withColumn("_leap", leap.cast("int")).withColumn("_approach", F.sum("_leap").over(in_time))
     last = F.max(F.struct("t", "eta_seconds", "due")).over(Window.partitionBy(*bus, "_approach"))
-    told = told.withColumn("_last", last).filter("_last.eta_seconds <= %d and t < _last.t" % ARRIVING_S)
+    return told.withColumn("_last", last).filter(F.col("_last.eta_seconds") <= ARRIVING_S)
+
+
+def eta_reliability(observations: DataFrame) -> DataFrame:
+    """Per line and minutes ahead, how many seconds the bus came before (negative: after) the
+    time told: the number of estimates, their exact median and mean absolute error."""
+    told = followed_approaches(observations).filter("t < _last.t")
     ahead = (F.floor(F.col("eta_seconds") / (60 * AHEAD_STEP_MIN)) * AHEAD_STEP_MIN).cast("int")
     errors = told.groupBy("line_id", ahead.alias("minutes_ahead"), (F.col("due") - F.col("_last.due")).alias("e")).count()
     return errors.groupBy("line_id", "minutes_ahead").agg(
@@ -69,6 +74,11 @@ def eta_reliability(observations: DataFrame) -> DataFrame:
         (F.sum(F.abs("e") * F.col("count")) / F.sum("count")).alias("mean_abs_error_s"))
 
 
+def bus_arrivals(observations: DataFrame) -> DataFrame:
+    """When each bus came: ``stop_id, line_id, bus_id`` and ``arrived`` in epoch seconds, one row per approach."""
+    return followed_approaches(observations).filter("t = _last.t").select("stop_id", "line_id", "bus_id", F.col("due").alias("arrived"))
+
+
 def newest_polls(bronze: DataFrame, requests: DataFrame, n_polls: int = 10) -> DataFrame:
     """Ids and ranks of the ``n_polls`` newest landed polls of each stop that riders asked about."""
     asked = requests.select(strip(F.col("stop_id")).alias("_asked")).distinct()

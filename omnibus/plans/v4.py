@@ -68,11 +68,11 @@ def poll_facts_of(t: Tables, load_date=cat.LOAD_DATE) -> DataFrame:
     return t.memo(f"facts-{load_date}", lambda: stage(facts_of_polls(t, landed_bronze(t), load_date), "poll_facts"))
 
 
-def facts_of_polls(t: Tables, bronze: DataFrame, load_date=cat.LOAD_DATE, *more: str) -> DataFrame:
+def facts_of_polls(t: Tables, bronze: DataFrame, load_date=cat.LOAD_DATE, *more: str, all_stops: bool = False) -> DataFrame:
     """v4 facts of some landed polls, by the folder's catalogue, stop lists and calendar."""
     c, items = _items_with_direction(t, bronze)
     polls = arr.poll_times(bronze).filter(F.col("poll_time").isNotNull())
-    return fct.poll_facts(polls, items, seed_of(t), c.stops, _calendar(t), load_date, *more)
+    return fct.poll_facts(polls, items, seed_of(t, all_stops), c.stops, _calendar(t), load_date, *more)
 
 
 def silver_arrives_v4(spark: SparkSession, folder: str, silver_path: str | None = None) -> DataFrame:

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from omnibus.functions.ids import stop_int
-from omnibus.functions.json import parse_json_struct
 from omnibus.operators import alerts as alr
 from omnibus.operators import board as brd
-from omnibus.operators.arrivals import all_items
+from omnibus.operators.arrivals import bus_places
 from omnibus.operators.catalogue import LOAD_DATE
 from omnibus.operators.gaps import chunk_gaps
 from omnibus.plans.v4 import board_rows, facts_of_polls, merge_arrivals, seed_of
@@ -34,7 +33,6 @@ OBSERVATIONS = "line_id string, window string, bucket bigint, bus_id string, t b
 HOURS = "line_id string, window string, chunk bigint, first bigint, last bigint, n bigint, gaps array<struct<gap: bigint, n: bigint>>"
 FACTS = StructType([*SILVER_ARRIVES.fields]).add("ingest_id", "string").add("item_order", "integer").add("poll_date", "date")
 FACT_ORDER = ["ingested_at", "item_order", "ingest_id"]
-PLACES = "data array<struct<Arrive: array<struct<geometry: struct<coordinates: array<double>>>>>>"
 
 
 class BoardStore(AlertStore):
@@ -76,17 +74,6 @@ def newest_buses(facts: DataFrame) -> DataFrame:
     return rows.groupBy("_rk").agg(F.min_by(F.struct(*rows.columns), order).alias("r")).select("r.*")
 
 
-def bus_places(polls: DataFrame) -> DataFrame:
-    """Latitude and longitude of every bus item; both NULL unless its geometry holds two numbers."""
-    env = parse_json_struct(F.col("payload_json"), PLACES)
-    items = polls.select("ingest_id", env.alias("env")).select(
-        "ingest_id", F.posexplode_outer(all_items(F.col("env"))).alias("item_pos", "item"))
-    lon, lat = (F.get("item.geometry.coordinates", F.lit(i)) for i in (0, 1))
-    both = lon.isNotNull() & lat.isNotNull()
-    return items.select("ingest_id", "item_pos", F.when(both, lat).alias("bus_lat"), F.when(both, lon).alias("bus_lon")) \
-                .dropDuplicates(["ingest_id", "item_pos"])
-
-
 def _keep_buses(spark: SparkSession, polls: DataFrame, facts: DataFrame, store: BoardStore, work: Workspace) -> DataFrame:
     found = work.stage(newest_buses(facts.filter(F.col("map_ok") & F.col("direction_id").isNotNull())), "batch_buses")
     shown = polls.join(found.filter("bus_id is not null").select("ingest_id").distinct(), "ingest_id", "left_semi")

@@ -8,12 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from omnibus.operators.arrivals import first_observations
+from omnibus.operators.arrivals import bus_places, first_observations
 from omnibus.plans import arrivals as batch_jobs
 from omnibus.plans.v4 import gold_board_v4, silver_arrives_v4
 from omnibus.schemas import GOLD_V4
 from omnibus.streaming.arrivals import stream_arrivals
-from omnibus.streaming.live_board import bus_places, stored_facts, stream_board
+from omnibus.streaming.live_board import stored_facts, stream_board
 from tests.helpers import rows_of
 
 
