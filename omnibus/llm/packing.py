@@ -23,6 +23,8 @@ from omnibus.llm.text import map_arrow, ready_workers
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = {"<|endoftext|>": 50256}
 
+GROUP_BYTES = 32 << 20         # text of the documents whose ids are packed in one task, on average
+
 _ENCODERS: dict = {}
 _READERS: dict = {}
 
@@ -117,17 +119,19 @@ _PIECE = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id",
 
 
 def packed_sequences(docs: DataFrame, folder: str, length: int = 2048, end_id: int = 1, keep_ids: bool = True,
-                     group_docs: int = 1024, seed: int = 0) -> DataFrame:
+                     group_docs: int = 1024, group_bytes: int = GROUP_BYTES, seed: int = 0) -> DataFrame:
     """Pieces of documents and the sequences that hold them.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  One row per piece:
     ``doc_id``, ``start`` (its document's ids before it), ``length``, ``ids_crc32``,
     ``doc_tokens``, ``sequence_id``, ``offset`` in the sequence and ``ids`` (null unless
     ``keep_ids``).  Every document ends with ``end_id``, so a null or empty text is one id.
-    Repeated rows and null ids are packed like any others.
+    Repeated rows and null ids are packed like any others.  A group has about ``group_docs``
+    documents, and fewer where their ids travel with them and the texts are long (``group_bytes``).
     """
     ready_workers(docs.sparkSession)
-    groups = max(1, docs.select("doc_id").count() // group_docs)
+    size = docs.agg(F.count(F.lit(1)).alias("docs"), F.coalesce(F.sum(F.octet_length("text") if keep_ids else F.lit(0)), F.lit(0)).alias("bytes")).first()
+    groups = max(1, size.docs // group_docs, -(-size.bytes // group_bytes))
     dealt = tokenised(docs, folder, length, end_id, keep_ids).withColumn(
         "group", F.pmod(F.xxhash64("doc_id", "doc_tokens", "checks", F.lit(seed)), F.lit(groups)))
     return dealt.groupBy("group").applyInArrow(

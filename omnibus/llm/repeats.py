@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from omnibus.llm.text import (
@@ -27,6 +27,17 @@ GROUP_BYTES = 8 << 20          # text whose suffixes one group holds, on average
 BUCKET_BYTES = 8 << 20         # text of the documents that get their marks back together
 
 
+# Ids are spread over buckets by (a * id + b) mod p, so that ids in regular steps fill all of them alike.
+SPREAD_A, SPREAD_B, SPREAD_P = 1_103_515_245, 12_345, 2**31 - 1
+
+
+def _bucket(ids, buckets: int):
+    """The bucket of each id, alike for numpy arrays and Spark columns (no step exceeds 64 bits)."""
+    if isinstance(ids, Column):
+        return F.pmod(F.pmod(F.pmod(ids, F.lit(SPREAD_P)) * SPREAD_A + SPREAD_B, F.lit(SPREAD_P)), F.lit(buckets))
+    return (ids % SPREAD_P * SPREAD_A + SPREAD_B) % SPREAD_P % buckets
+
+
 def _depths(window: int) -> list[int]:
     return [d for d in (1, 2, 4, 8, 16) if d < window]
 
@@ -140,7 +151,7 @@ def _subtree(buckets: int):
         later = leaves[(ids[leaves] != ids[head]) | (starts[leaves] != starts[head])]
         ids = np.concatenate([ids[later], _joined(table, "n_again", "again_ids", np.int64)])
         starts = np.concatenate([starts[later], _joined(table, "n_again", "again_starts", np.int32)])
-        bucket = ids % buckets
+        bucket = _bucket(ids, buckets)
         order = np.lexsort((starts, ids, bucket))
         edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
         rows = [(b, len(m), packed(ids[m], True), packed(starts[m], True))
@@ -197,7 +208,7 @@ def without_repeats(docs: DataFrame, window: int = 20, one_space: bool = False)
     marks = suffixes.groupBy("group").applyInArrow(_subtree(buckets), "bucket long, n long, ids binary, starts binary")
     others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.struct(*others or [F.lit(None).cast("int").alias("none")]).alias("more"),
-                       F.coalesce(F.pmod(F.col("doc_id").cast("long"), F.lit(buckets)), F.lit(0)).alias("bucket"))
+                       F.coalesce(_bucket(F.col("doc_id").cast("long"), buckets), F.pmod(F.xxhash64("text"), F.lit(buckets))).alias("bucket"))
     more = rows.schema["more"].dataType.simpleString()
     return rows.groupBy("bucket").cogroup(marks.groupBy("bucket")).applyInArrow(
         _cut(window, one_space), f"doc_id long, text string, more {more}, n_words long, n_removed long")

@@ -4,8 +4,10 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from omnibus.llm import language, packing, phrases, quality, repeats, simhash
 
@@ -216,3 +218,20 @@ def test_empty_tables(spark):
     for found in (repeats.without_repeats(docs), phrases.contamination(docs, items), simhash.near_duplicates(docs),
                   packing.packed_sequences(docs, os.environ["TOKENIZER_DIR"]), language.identify(docs, language.learn_profiles(docs))):
         assert found.count() == 0
+
+
+def test_ids_in_steps_fill_all_buckets(spark):
+    for step in (1, 50, 97, 1 << 20, -97 * 64):
+        ids = np.arange(9700, dtype=np.int64) * step
+        found = repeats._bucket(ids, 97)
+        assert np.bincount(found, minlength=97).max() <= 300                     # 100 each, were they all alike
+    rows = spark.range(0, 5000, 97).withColumn("id", F.col("id") - 2500)
+    for r in rows.select("id", repeats._bucket(F.col("id"), 97).alias("b")).collect():
+        assert r.b == repeats._bucket(np.array([r.id]), 97)[0]
+
+
+def test_long_documents_are_packed_in_more_groups(spark):
+    docs = spark.createDataFrame([(i, "word " * 2000) for i in range(40)], "doc_id long, text string")
+    found = packing.packed_sequences(docs, os.environ["TOKENIZER_DIR"], group_bytes=40_000).collect()
+    groups = {r.doc_id: r.sequence_id >> 32 for r in found}
+    assert len(groups) == 40 and len(set(groups.values())) > 4
