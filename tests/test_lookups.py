@@ -1,7 +1,8 @@
 """Rider lookups and message rules on small made-up tables."""
 
 import datetime as dt
-
+import math
+import random
 
 from omnibus.operators import catalogue as cat
 from omnibus.operators import lookups as lk
@@ -99,3 +100,28 @@ def test_day_types_across_the_clock_change(spark):
     assert got["b"] == (dt.date(2026, 3, 29), "FE", "fallback")
     assert got["c"] == (dt.date(2026, 3, 30), "LA", "fallback")
     assert got["d"] == (dt.date(2026, 3, 27), "FE", "calendar")
+
+
+def test_crowded_places_compare_few_stops(spark):
+    """Where hundreds of stops lie within the radius, each is compared with those around it only."""
+    rng = random.Random(4)
+    places = [(i, 40.4 + rng.random() / 500, -3.7 + rng.random() / 500) for i in range(600)]
+    places += [(i, 40.42, -3.7) for i in range(600, 900)] + [(i, 40.42 + i * i / 1e7, -3.69) for i in range(900, 910)]
+    stops = spark.createDataFrame([(i, f"S{i}", lat, lon) for i, lat, lon in places], "stop_id int, stop_name string, stop_lat double, stop_lon double")
+    requests = stops.selectExpr("cast(stop_id as long) as request_id", "cast(stop_id as string) as stop_id")
+
+    def metres(a, b):
+        (_, lat1, lon1), (_, lat2, lon2) = a, b
+        h = (math.sin(math.radians(lat2 - lat1) / 2) ** 2
+             + math.cos(math.radians(lat1)) * math.cos(math.radians(lat2)) * math.sin(math.radians(lon2 - lon1) / 2) ** 2)
+        return 2 * 6_371_000 * math.asin(math.sqrt(h))
+
+    expected = {}
+    for a in places:
+        near = sorted((round(metres(a, b), 6), b[0]) for b in places if b[0] != a[0])[:3]
+        expected[a[0]] = [i for d, i in near if d <= 600]
+    found = {i: [] for i, _, _ in places}
+    for r in lk.stops_near(requests, stops).orderBy("stop_id", "rank").collect():
+        found[r.stop_id].append(r.near_stop_id)
+    assert found == expected
+    assert lk.near_pairs(stops, stops, 600.0, 3).count() < 60 * len(places)
