@@ -103,3 +103,10 @@ def test_board(spark, network):
     assert d0.day_type == "FE" and d0.stop_name == "Plaza Centro"
     assert (d0.freq_sample_size_weekday, d0.freq_sample_size_weekend, d0.freq_observed_weekend_min) == (0, 4, None)
     assert d0.alert_active and d0.alert_header == "Obras" and d0.alert_effect == "DETOUR"
+
+
+def test_slots_from_last_polls_only(spark, network):
+    """The board's buses are the same whether all polls become facts or only each stop's last one."""
+    t = Tables(spark, network)
+    expected = brd.two_slot_eta(v4.poll_facts_of(t)).collect()
+    assert expected and sorted(v4.bus_slots_of(t).collect(), key=repr) == sorted(expected, key=repr)
