@@ -2,6 +2,7 @@
 
 import pytest
 
+from omnibus.operators import arrivals as arr
 from omnibus.plans import arrivals, catalogue, messages, quality, redact, riders, v4
 
 JOBS = {
@@ -54,3 +55,10 @@ def test_response_bodies_stay_out_of_shuffles(spark, sf0001):
 
 def test_watermark_reaches_the_scan(spark, sf0001):
     assert "GreaterThan(ingested_at" in details_of(arrivals.incremental_polls(spark, sf0001))
+
+
+def test_poll_times_are_read_once_per_response(spark):
+    """A filter on the time must not look the time up again."""
+    polls = spark.createDataFrame([], "ingest_id string, request_key string, request_stop_id int, ingested_at timestamp, "
+                                      "api_code string, payload_json string")
+    assert plan_of(arr.poll_times(polls).filter("poll_time is not null")).count("get_json_object(") == 1
