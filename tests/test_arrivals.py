@@ -111,3 +111,12 @@ def test_empty_newest_poll_clears_board(spark, responses, catalogue):
     assert by_stop[86].ingest_id == "g" and by_stop[86].poll_time == dt.datetime(2026, 7, 13, 10, 25, 0)
     obs = arr.dedupe_observations(arr.observation_candidates(arr.resolve_items(arr.poll_items(bronze), *catalogue)))
     assert brd.best_arrival(obs, brd.latest_polls(bronze)).filter(F.col("stop_id") == 86).count() == 0
+
+
+def test_polls_at_a_second_are_those_of_the_stops_wanted(spark):
+    """Two stops polled in the same second, made up for the test: each time belongs to one stop."""
+    rows = spark.createDataFrame([("a", "1", EMPTY_NEWER), ("b", "2", EMPTY_NEWER), ("c", "2", BAD_TIME)],
+                                 "ingest_id string, resource_key string, body string")
+    times = spark.sql("select '2' as stop_id, timestamp'2026-07-13 10:25:00Z' as poll_time union all select '1', null")
+    assert [r.ingest_id for r in arr.polls_at(rows, times, "stop_id").collect()] == ["b"]
+    assert {r.ingest_id for r in arr.polls_at(rows, times).collect()} == {"a", "b"}
