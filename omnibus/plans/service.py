@@ -30,7 +30,8 @@ def stop_departures_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Busy and quiet hours of each line at each stop."""
     t = Tables(spark, folder)
     observed = stage(svc.observed_hours(observations_of(t, build_catalogue(t))), "observed_hours")
-    return svc.stop_departures_by_hour(observed, arr.poll_times(landing.arrival_polls(t.api_responses)))
+    polls = stage(arr.poll_times(landing.arrival_polls(t.api_responses)), "poll_times")
+    return svc.stop_departures_by_hour(observed, polls)
 
 
 def eta_reliability(spark: SparkSession, folder: str) -> DataFrame:
