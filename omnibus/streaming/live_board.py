@@ -14,14 +14,14 @@ from pyspark.sql.types import StructType
 
 from omnibus.functions.ids import stop_int
 from omnibus.operators import alerts as alr
+from omnibus.operators import arrivals as arr
 from omnibus.operators import board as brd
-from omnibus.operators.arrivals import bus_places
 from omnibus.operators.catalogue import LOAD_DATE
 from omnibus.operators.gaps import chunk_gaps
 from omnibus.plans.v4 import board_rows, facts_of_polls, merge_arrivals, seed_of
 from omnibus.schemas import GOLD_V4_KEY, LIVE_BOARD, MAP_COLUMNS, SILVER_ALERTS, SILVER_ARRIVES
 from omnibus.session import Workspace, materialize, new_run_dir
-from omnibus.sources import landing, sinks
+from omnibus.sources import sinks
 from omnibus.sources.tables import Tables
 from omnibus.streaming.alerts import AlertStore, keep_newest_feed
 from omnibus.streaming.arrivals import TRIGGER_S, catalogue_at, response_stream
@@ -74,10 +74,11 @@ def newest_buses(facts: DataFrame) -> DataFrame:
     return rows.groupBy("_rk").agg(F.min_by(F.struct(*rows.columns), order).alias("r")).select("r.*")
 
 
-def _keep_buses(spark: SparkSession, polls: DataFrame, facts: DataFrame, store: BoardStore, work: Workspace) -> DataFrame:
+def _keep_buses(spark: SparkSession, batch: DataFrame, facts: DataFrame, store: BoardStore, work: Workspace) -> DataFrame:
     found = work.stage(newest_buses(facts.filter(F.col("map_ok") & F.col("direction_id").isNotNull())), "batch_buses")
+    polls = batch.filter(F.col("resource_kind") == "arrives").select("ingest_id", F.col("body").alias("payload_json"))
     shown = polls.join(found.filter("bus_id is not null").select("ingest_id").distinct(), "ingest_id", "left_semi")
-    placed = found.join(bus_places(shown), ["ingest_id", "item_pos"], "left")
+    placed = found.join(arr.bus_places(shown), ["ingest_id", "item_pos"], "left")
     held = sinks.read_snapshot(spark, store.buses, BUSES)
     return sinks.overwrite_snapshot(newest_buses(held.unionByName(placed.select(*held.columns))), store.buses, allow_empty=True)
 
@@ -112,10 +113,10 @@ def board_batch(t: Tables, store: BoardStore, stops: DataFrame, routes: DataFram
         spark = batch.sparkSession
         keep_newest_feed(batch, routes, store)
         with Workspace(spark, f"board-{epoch_id}") as work:
-            polls = work.stage(landing.arrival_polls(batch), "polls")
+            polls = work.stage(arr.read_polls(batch), "polls")
             facts = work.stage(facts_of_polls(t, polls, LOAD_DATE, "ingest_id", "item_pos"), "facts")
             _keep_facts(spark, facts, store)
-            buses = _keep_buses(spark, polls, facts, store, work)
+            buses = _keep_buses(spark, batch, facts, store, work)
             freq = brd.headway_of_chunks(_keep_observations(spark, facts, store, work), seed_of(t))
             arrivals = with_places(board_rows(spark, t, brd.two_slot_eta(buses), freq, as_of, stale_s), buses, stops)
             board = merge_arrivals(sinks.read_snapshot(spark, store.board, LIVE_BOARD), arrivals, *MAP_COLUMNS)

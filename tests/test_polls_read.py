@@ -43,6 +43,12 @@ def test_polls_read_once_equal_those_parsed_from_bronze(spark):
     assert (first.stop_id, first.stop_int, first.line_label, first.bus_id, first.eta_seconds, first.level1_line_id) == ("73", 73, "27", "3017", 12, "127")
 
 
+def test_headways_and_slots_share_the_polls_read(spark, sf0001):
+    t = Tables(spark, sf0001)
+    assert "body" not in details_of(v4.sightings_of(t)) and "payload_json" not in details_of(v4.sightings_of(t))
+    assert v4.polls_read(t) is v4.polls_read(t)
+
+
 def test_streamed_and_landed_responses_keep_their_place(spark, sf0001, tmp_path):
     assert "_metadata" in response_stream(spark, sf0001).columns
     store = V1Store(str(tmp_path))
