@@ -49,6 +49,11 @@ def test_headways_and_slots_share_the_polls_read(spark, sf0001):
     assert v4.polls_read(t) is v4.polls_read(t)
 
 
+def test_the_alerts_of_a_board_are_written_once(spark, sf0001):
+    t = Tables(spark, sf0001)
+    assert v4.alerts_of(t) is v4.alerts_of(t) and "from_json" not in plan_of(v4.alerts_of(t))
+
+
 def test_streamed_and_landed_responses_keep_their_place(spark, sf0001, tmp_path):
     assert "_metadata" in response_stream(spark, sf0001).columns
     store = V1Store(str(tmp_path))
