@@ -33,14 +33,14 @@ class AlertStore:
 def keep_newest_feed(batch: DataFrame, routes: DataFrame, store: AlertStore, use=None) -> None:
     """Store the alerts of the batch's newest feed, unless a newer feed is held, and pass them to ``use``."""
     spark = batch.sparkSession
-    newest = alr.alert_feeds(batch).agg(alr.newest_feed().alias("f")).select("f.*").first()
+    newest = alr.newest_feed_of(batch)
     if newest.snapshot_at is None:
         return
     held = sinks.read_snapshot(spark, store.snapshot, SNAPSHOT).agg(alr.newest_feed().alias("f")).select("f.*").first()
     if held.snapshot_at is not None and tuple(newest) < tuple(held):
         return
     # The snapshot's time is committed last: a batch that fails before that comes again in full.
-    current = sinks.overwrite_snapshot(alr.current_alerts(batch, routes), store.alerts, allow_empty=True)
+    current = sinks.overwrite_snapshot(alr.current_alerts(batch, routes, newest), store.alerts, allow_empty=True)
     if use:
         use(current)
     sinks.overwrite_snapshot(spark.createDataFrame([tuple(newest)], SNAPSHOT), store.snapshot)

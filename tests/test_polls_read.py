@@ -54,6 +54,17 @@ def test_the_alerts_of_a_board_are_written_once(spark, sf0001):
     assert v4.alerts_of(t) is v4.alerts_of(t) and "from_json" not in plan_of(v4.alerts_of(t))
 
 
+def test_a_damaged_feed_is_never_the_newest(spark):
+    feed = '{"header": {"timestamp": %d}, "entity": []}'
+    # Damaged on purpose: text after the feed, a feed cut short, and header times that are no number.
+    bodies = [feed % 100, feed % 300 + " x", (feed % 300)[:-1], '{"header": {"timestamp": "300"}}', '{"header": 300}', "[]"]
+    responses = _responses(spark, "servicealerts", bodies)
+    assert alerts.newest_feed_of(responses).ingest_id == "r00"
+    assert alerts.newest_feed_of(responses.filter("ingest_id > 'r00'")).snapshot_at is None
+    routes = spark.createDataFrame([("027",)], "route_id string")
+    assert alerts.current_alerts(responses.filter("ingest_id > 'r00'"), routes).count() == 0
+
+
 def test_streamed_and_landed_responses_keep_their_place(spark, sf0001, tmp_path):
     assert "_metadata" in response_stream(spark, sf0001).columns
     store = V1Store(str(tmp_path))
