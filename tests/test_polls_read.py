@@ -65,6 +65,12 @@ def test_a_damaged_feed_is_never_the_newest(spark):
     assert alerts.current_alerts(responses.filter("ingest_id > 'r00'"), routes).count() == 0
 
 
+def test_a_destination_is_folded_once_per_item(spark):
+    items = spark.createDataFrame([], "line_id string, destination string")
+    names = spark.createDataFrame([], "line_id string, name_a string, name_b string")
+    assert plan_of(facts.resolve_direction(items, names)).count("translate(") <= 3
+
+
 def test_streamed_and_landed_responses_keep_their_place(spark, sf0001, tmp_path):
     assert "_metadata" in response_stream(spark, sf0001).columns
     store = V1Store(str(tmp_path))
